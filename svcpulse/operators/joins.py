@@ -15,3 +15,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     larger is returned unmarked, so the join falls back to a shuffle join."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def row_counts(*dfs: DataFrame, cap: int = MAX_BROADCAST_ROWS) -> list[int]:
+    """Row counts of several lookup tables in one job (each counted up to ``cap + 1``)."""
+    parts = [d.limit(cap + 1).select(F.lit(i).alias("_t")) for i, d in enumerate(dfs)]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionAll(p)
+    found = {r["_t"]: r["n"] for r in stacked.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [found.get(i, 0) for i in range(len(dfs))]
+
+
+def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(df)`` when its size was checked to be small, else ``df``."""
+    return F.broadcast(df) if small else df

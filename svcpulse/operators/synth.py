@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 
 from svcpulse.functions import beta_sampler, draws
 from svcpulse.functions.flags import success_from_status
-from svcpulse.operators.joins import broadcast_if_small
+from svcpulse.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast, row_counts
 
 BUCKETS = 1024
+# Ids are expanded in chunks of at most CHUNK_ROWS and at least MIN_CHUNK_ROWS;
+# in between, a run is cut into about one chunk per partition.
 CHUNK_ROWS = 1_000_000
+MIN_CHUNK_ROWS = 4_096
 # Latency and relevance parameters used for a service missing from the profiles.
 DEFAULT_LATENCY_MU, DEFAULT_LATENCY_SIGMA = 3.5, 0.8
 DEFAULT_RELEVANCE_A, DEFAULT_RELEVANCE_B = 2.0, 5.0
@@ -52,17 +55,24 @@ SYNTH_COLUMNS = [
 
 
 def row_ids(runs: DataFrame, partitions: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """One row per (run, id) with id in 0 .. num_records - 1, carrying the run's columns."""
+    """One row per (run, id) with id in 0 .. num_records - 1, carrying the run's columns.
+
+    Chunk rows are dealt round-robin over ``partitions`` (default: the
+    cluster's parallelism), an explicit count that adaptive execution keeps,
+    so the expansion runs in parallel even for a single run."""
     spark = runs.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     n = F.col("num_records").cast("long")
-    last_chunk = F.floor((n - 1) / F.lit(chunk_rows)).cast("long")
+    size = F.least(F.greatest(F.ceil(n / F.lit(parts)), F.lit(MIN_CHUNK_ROWS)), F.lit(chunk_rows)).cast("long")
+    last_chunk = F.floor((n - 1) / size).cast("long")
     chunks = runs.select(
-        "*", F.explode(F.when(n > 0, F.sequence(F.lit(0).cast("long"), last_chunk))).alias("_chunk")
-    ).repartition(parts, "run_id", "_chunk")
-    lo = F.col("_chunk") * F.lit(chunk_rows)
-    hi = F.least(n, lo + F.lit(chunk_rows)) - 1
-    return chunks.select("*", F.explode(F.sequence(lo, hi)).alias("id")).drop("_chunk")
+        "*",
+        size.alias("_size"),
+        F.explode(F.when(n > 0, F.sequence(F.lit(0).cast("long"), last_chunk))).alias("_chunk"),
+    ).repartition(parts)
+    lo = F.col("_chunk") * F.col("_size")
+    hi = F.least(n, lo + F.col("_size")) - 1
+    return chunks.select("*", F.explode(F.sequence(lo, hi)).alias("id")).drop("_chunk", "_size")
 
 
 def _keys() -> tuple[Column, Column]:
@@ -98,10 +108,23 @@ def label_buckets(weights: DataFrame, label: str, weight: str, buckets: int = BU
 
 
 def pick_weighted(
-    df: DataFrame, u: Column, weights: DataFrame, label: str, weight: str, out: str, buckets: int = BUCKETS
+    df: DataFrame,
+    u: Column,
+    weights: DataFrame,
+    label: str,
+    weight: str,
+    out: str,
+    buckets: int = BUCKETS,
+    small: bool | None = None,
 ) -> DataFrame:
-    """Add ``out``: a label of ``weights`` drawn with probability weight / total."""
-    table = broadcast_if_small(label_buckets(weights, label, weight, buckets))
+    """Add ``out``: a label of ``weights`` drawn with probability weight / total.
+
+    The bucket table has at most ``buckets`` + labels rows; ``small`` says
+    whether the label count was already checked (otherwise it is checked here)."""
+    table = label_buckets(weights, label, weight, buckets)
+    if small is None:
+        small = row_counts(weights, cap=MAX_BROADCAST_ROWS - buckets)[0] <= MAX_BROADCAST_ROWS - buckets
+    table = maybe_broadcast(table, small)
     staged = df.select("*", u.alias("_u")).withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
     joined = staged.join(table, on="_bucket", how="inner").where(
         (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
@@ -109,14 +132,22 @@ def pick_weighted(
     return joined.withColumnRenamed("_label", out).drop("_bucket", "_u", "_lo", "_hi")
 
 
-def with_service(df: DataFrame, profiles: DataFrame) -> DataFrame:
-    return pick_weighted(df, _u("service"), profiles, "service_name", "traffic_weight", "service_name")
+def _label_cap() -> int:
+    return MAX_BROADCAST_ROWS - BUCKETS
+
+
+def with_service(df: DataFrame, profiles: DataFrame, small: bool | None = None) -> DataFrame:
+    return pick_weighted(
+        df, _u("service"), profiles, "service_name", "traffic_weight", "service_name", small=small
+    )
 
 
-def with_profile(df: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_profile(df: DataFrame, profiles: DataFrame, small: bool | None = None) -> DataFrame:
     """Attach the service's profile columns (null for a service not profiled)."""
     cols = ["service_name", "latency_mu", "latency_sigma", "relevance_a", "relevance_b", "endpoints"]
-    p = broadcast_if_small(profiles.select(*cols).withColumnsRenamed({c: f"_{c}" for c in cols[1:]}))
+    if small is None:
+        small = row_counts(profiles, cap=_label_cap())[0] <= _label_cap()
+    p = maybe_broadcast(profiles.select(*cols).withColumnsRenamed({c: f"_{c}" for c in cols[1:]}), small)
     return df.join(p, on="service_name", how="left")
 
 
@@ -145,13 +176,13 @@ def with_relevance(df: DataFrame) -> DataFrame:
     return df.withColumn("relevance_score", F.round(F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)), 4))
 
 
-def with_status(df: DataFrame, status_weights: DataFrame) -> DataFrame:
-    out = pick_weighted(df, _u("status"), status_weights, "status_code", "weight", "status_code")
+def with_status(df: DataFrame, status_weights: DataFrame, small: bool | None = None) -> DataFrame:
+    out = pick_weighted(df, _u("status"), status_weights, "status_code", "weight", "status_code", small=small)
     return out.withColumn("is_success", success_from_status("status_code"))
 
 
-def with_region(df: DataFrame, region_weights: DataFrame) -> DataFrame:
-    return pick_weighted(df, _u("region"), region_weights, "region", "weight", "region")
+def with_region(df: DataFrame, region_weights: DataFrame, small: bool | None = None) -> DataFrame:
+    return pick_weighted(df, _u("region"), region_weights, "region", "weight", "region", small=small)
 
 
 def with_timestamp(df: DataFrame) -> DataFrame:
@@ -181,12 +212,15 @@ def synthetic_requests(
 ) -> DataFrame:
     """A request table per run: ``num_records`` rows drawn from the profiles."""
     ids = row_ids(runs.select(*RUN_COLUMNS), partitions)
-    df = with_profile(with_service(ids, service_profiles), service_profiles)
+    cap = _label_cap()
+    sizes = row_counts(service_profiles, status_weights, region_weights, cap=cap)
+    svc_small, status_small, region_small = (n <= cap for n in sizes)
+    df = with_profile(with_service(ids, service_profiles, svc_small), service_profiles, svc_small)
     df = with_endpoint(df)
     df = with_latency(df)
     df = with_relevance(df)
-    df = with_status(df, status_weights)
-    df = with_region(df, region_weights)
+    df = with_status(df, status_weights, status_small)
+    df = with_region(df, region_weights, region_small)
     df = with_timestamp(df)
     df = with_user_id(df)
     df = with_request_id(df)

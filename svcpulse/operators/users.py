@@ -21,10 +21,11 @@ def distinct_users(df: DataFrame, keys=("service_name",)) -> DataFrame:
     )
 
 
-def approx_distinct_users(df: DataFrame, keys=("service_name",), rsd: float = 0.005) -> DataFrame:
+def approx_distinct_users(df: DataFrame, keys=("service_name",), rsd: float = 0.01) -> DataFrame:
     """Rows and a HyperLogLog++ estimate of distinct callers per group.
 
-    With ``rsd`` 0.005 the estimate's relative standard error is 0.5%; it is
+    With ``rsd`` 0.01 the relative standard error is about 1% (a 5% error is
+    five standard errors away); the estimate is
     capped at the group's non-null caller rows, which it can never exceed."""
     keys = list(keys)
     return (
