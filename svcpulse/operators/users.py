@@ -70,8 +70,10 @@ def slowest_requests(df: DataFrame, n: int = 100) -> DataFrame:
     k = 4 * n
     while True:
         cand = df.orderBy(*order).limit(k)
+        # Among rows with the top latency, the struct maximum picks one
+        # deterministically (larger non-null values first).
         per_id = cand.groupBy("request_id").agg(
-            F.max_by(F.struct("latency_ms", "service_name", "endpoint", "timestamp"), "latency_ms").alias("_r")
+            F.max(F.struct("latency_ms", "service_name", "endpoint", "timestamp")).alias("_r")
         )
         stats = cand.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("request_id").alias("ids")).first()
         if stats["ids"] >= n or stats["rows"] < k:

@@ -45,11 +45,12 @@ def slowest_requests(spark: SparkSession, folder: str, n: int = 100) -> DataFram
 
 
 SLOWEST_REQUESTS_SQL = f"""
-WITH {VALID_REQUESTS_CTE}
-SELECT request_id, max(latency_ms) AS latency_ms,
-       arg_max(service_name, latency_ms) AS service_name, arg_max(endpoint, latency_ms) AS endpoint,
-       arg_max("timestamp", latency_ms) AS "timestamp"
-FROM valid GROUP BY request_id ORDER BY latency_ms DESC, request_id LIMIT 100
+WITH {VALID_REQUESTS_CTE},
+top AS (
+  SELECT request_id, latency_ms, service_name, endpoint, "timestamp" FROM valid
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY latency_ms DESC,
+      service_name DESC NULLS LAST, endpoint DESC NULLS LAST, "timestamp" DESC NULLS LAST) = 1)
+SELECT * FROM top ORDER BY latency_ms DESC, request_id LIMIT 100
 """
 
 

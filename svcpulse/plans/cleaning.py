@@ -84,9 +84,17 @@ def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe.first_delivery(read_requests(spark, folder))
 
 
+# Ties on the earliest received_at are broken by the other columns in order,
+# nulls first, as the job's struct minimum does.
+_TIE_BREAK = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ['"timestamp"', "service_name", "endpoint", "latency_ms", "status_code", "is_success",
+              "relevance_score", "region", "user_id"]
+)
+
 DEDUPE_REQUESTS_SQL = f"""
 SELECT {_ALL} FROM requests
-QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, {_TIE_BREAK}) = 1
 """
 
 

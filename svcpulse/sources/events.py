@@ -30,7 +30,10 @@ def conform_events(events: DataFrame) -> DataFrame:
     k = F.get_json_object("props", "$.k").try_cast("long")
     ts = events.schema["ts"].dataType
     timestamp = ntz_as_utc("ts") if isinstance(ts, T.TimestampNTZType) else F.col("ts").cast("timestamp")
-    error_code = F.element_at(F.array(*[F.lit(c) for c in ERROR_CODES]), (F.pmod(k, F.lit(5)) + 1).cast("int"))
+    m = F.pmod(k, F.lit(len(ERROR_CODES)))
+    error_code = F.when(m == 0, F.lit(ERROR_CODES[0]))
+    for i, code in enumerate(ERROR_CODES[1:], start=1):
+        error_code = error_code.when(m == i, F.lit(code))
     status = (
         F.when(F.col("event_type") == "error", error_code)
         .when(F.col("event_type") == "signup", F.lit(201))
