@@ -6,8 +6,10 @@ listing of the input (one snapshot) and Spark can reuse identical exchanges.
 tables at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from svcpulse.operators import health
@@ -45,3 +47,31 @@ def write_bundle(bundle: dict[str, DataFrame], folder: str) -> dict[str, str]:
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
+
+
+@contextmanager
+def shared_input(
+    df: DataFrame,
+    persist: bool = False,
+    partition_by: Sequence[str] = (),
+    partitions: int | None = None,
+) -> Iterator[DataFrame]:
+    """Optionally prepare one input for several reports, and release it after.
+
+    ``partition_by`` hash-partitions the rows on those columns first (into
+    ``partitions`` parts, or the session default); it only pays off when the
+    reports group by exactly those columns, since any other grouping shuffles
+    again.  ``persist`` keeps the prepared rows in memory and on disk while
+    the block runs, which helps when the input is costly to recompute (for
+    example freshly generated rows) and rarely for a pruned Parquet scan.
+    Both are off by default."""
+    prepared = df
+    if partition_by:
+        prepared = prepared.repartition(partitions, *partition_by) if partitions else prepared.repartition(*partition_by)
+    if persist:
+        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield prepared
+    finally:
+        if persist:
+            prepared.unpersist()

@@ -162,3 +162,15 @@ def test_mean_tie_is_half_up(spark):
     df = _two(spark, "s", (10.01, 200, True, 0.0001), (10.0, 200, True, 0.0))
     r = rows(health.health_by(df, ["service_name"]))[0]
     assert r[2] == 10.01 and r[5] == 0.0001
+
+
+def test_bundle_with_shared_input(eight):
+    from svcpulse.operators.bundle import shared_input
+
+    with shared_input(eight, persist=True, partition_by=["service_name"], partitions=3) as df:
+        b = report_bundle(df)
+        assert [tuple(r) for r in b["failure_rates_by_service"].collect()] == [
+            ("svc-b", 4, 2, 50.0),
+            ("svc-a", 4, 1, 25.0),
+        ]
+    assert not df.is_cached
