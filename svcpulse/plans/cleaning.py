@@ -26,7 +26,7 @@ VALID_REQUESTS_SQL = f"WITH {VALID_REQUESTS_CTE} SELECT {_ALL} FROM valid"
 def quarantine_invalid_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write rows failing the validity rule, flagged by check, to a quarantine
     table (replaced on rerun) and return that table."""
-    path = job_dir(spark, "quarantine_invalid_requests", out_dir)
+    path = job_dir(spark, "quarantine_invalid_requests", folder, out_dir)
     quality.quarantine(read_requests(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -87,7 +87,7 @@ def ingest_request_lines(spark: SparkSession, folder: str, out_dir: str | None =
 
     The parse is persisted (memory and disk) so the two writes share it; lost
     blocks are recomputed from the source lines."""
-    base = job_dir(spark, "ingest_request_lines", out_dir)
+    base = job_dir(spark, "ingest_request_lines", folder, out_dir)
     parsed = rl.parse_request_lines(read_request_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rl.accepted_requests(parsed).write.mode("overwrite").parquet(f"{base}/requests")

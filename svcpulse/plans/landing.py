@@ -22,7 +22,7 @@ def report_bundle(spark: SparkSession, folder: str, out_dir: str | None = None)
 
     All seven are built from one DataFrame, i.e. one listing of the input
     files, so they describe the same snapshot."""
-    base = job_dir(spark, "report_bundle", out_dir)
+    base = job_dir(spark, "report_bundle", folder, out_dir)
     paths = write_bundle(_bundle(read_valid_requests(spark, folder)), base)
     counts = None
     for name, path in paths.items():
@@ -40,7 +40,7 @@ def write_requests_by_day(spark: SparkSession, folder: str, out_dir: str | None
     Each task writes one file per day it holds (Spark sorts rows by day within
     the task), so no shuffle is needed and a busy day is spread over all
     tasks."""
-    base = job_dir(spark, "write_requests_by_day", out_dir)
+    base = job_dir(spark, "write_requests_by_day", folder, out_dir)
     rows = read_valid_requests(spark, folder).withColumn("day", utc_day("timestamp"))
     (
         rows.write.mode("overwrite")
@@ -64,7 +64,7 @@ def upsert_requests_by_arrival(spark: SparkSession, folder: str, out_dir: str |
     rows + the day's rows) in one partial aggregation and writes a new table
     version; the commit log lets a stopped job resume after its last
     committed day, and a rerun batch rewrites an identical version."""
-    base = job_dir(spark, "upsert_requests_by_arrival", out_dir)
+    base = job_dir(spark, "upsert_requests_by_arrival", folder, out_dir)
     source = read_requests(spark, folder)
     log = CommitLog(spark, base)
     done = set(log.committed())
@@ -92,7 +92,7 @@ def hourly_health_incremental(spark: SparkSession, folder: str, out_dir: str | N
     The touched hours (a set bounded by the time span) are broadcast after a
     size check and matched null-safely, since a null timestamp is an hour of
     its own."""
-    base = job_dir(spark, "hourly_health_incremental", out_dir)
+    base = job_dir(spark, "hourly_health_incremental", folder, out_dir)
     source = read_requests(spark, folder).where(is_valid_request())
     log = CommitLog(spark, base)
     done = set(log.committed())

@@ -127,7 +127,7 @@ def report_run_synthetic(spark: SparkSession, folder: str, out_dir: str | None =
     The generated rows are written once (partitioned by run) and the count and
     reports read that table, so generation is not repeated per report and
     the reports' lineage starts at a stored table."""
-    base = job_dir(spark, "report_run_synthetic", out_dir)
+    base = job_dir(spark, "report_run_synthetic", folder, out_dir)
     runs = _runs(spark, folder)
     accepted = runs.where(F.col("num_records") >= MIN_RUN_RECORDS)
     _synthetic(spark, folder, accepted).where(is_valid_request()).write.mode("overwrite").partitionBy(

@@ -7,6 +7,7 @@ a scratch folder of its own; on a cluster a missing setting is an error,
 because a machine-local folder is not visible to other executors.
 """
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Output folder of ``job``: ``out_dir`` if given, else one below the shared folder."""
-    return (out_dir or f"{shared_dir(spark)}/svcpulse/{job}").rstrip("/")
+def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
+    """Output folder of ``job`` run on input folder ``source``.
+
+    ``out_dir`` if given; otherwise a folder below the shared one, named by
+    the job and a fingerprint of the input folder, so rerunning a job on the
+    same input finds (and resumes) its own state, and a run on another input
+    never sees it."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/svcpulse/{job}/{tag}"

@@ -74,3 +74,14 @@ def test_write_by_day_replaces_only_written_days(spark, folder, tmp_path):
     back = spark.read.parquet(out)
     assert back.count() == 61
     assert back.drop("day").exceptAll(src).count() == 0
+
+
+def test_default_folders_are_per_input(spark, folder, tmp_path):
+    other = tmp_path / "other"
+    src = read_requests(spark, folder)
+    src.where("request_id < 'q2'").write.parquet(str(other / "requests.parquet"))
+    a = _sorted(landing.upsert_requests_by_arrival(spark, folder))
+    b = _sorted(landing.upsert_requests_by_arrival(spark, str(other)))
+    assert a == _sorted(latest_delivery(src))
+    assert b == _sorted(latest_delivery(read_requests(spark, str(other))))
+    assert len(b) < len(a)
