@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL used to test the jobs.
+"""Shared pieces of the DuckDB check SQL used to test the jobs.
 
-Each job module keeps its full reference query as a top-level constant built
+Each job module keeps its full DuckDB query as a top-level constant built
 from these fragments; tests register the Parquet tables as views under their
 names, run the query and compare it with the Spark job.
 """

@@ -1,4 +1,4 @@
-"""Each job with reference SQL beside it matches DuckDB on the given tables,
+"""Each job with DuckDB check SQL beside it matches DuckDB on the given tables,
 at sf0.01 and on the small table copy with nulls and repeated keys."""
 
 import os
