@@ -1,6 +1,5 @@
 """Jobs that bring other tables into the request schema: events and raw lines."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -81,20 +80,28 @@ FROM valid GROUP BY service_name ORDER BY failure_rate_pct DESC, service_name NU
 
 
 def ingest_request_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Parse raw collector lines, land accepted rows in a request table and
-    rejected lines (line_id, text, reason) in a quarantine table, and return
-    the landed request table.  A rerun replaces both tables.
+    """Parse raw collector lines in one pass and land them partitioned by
+    outcome: ``lines/outcome=accepted`` is the request table, the other
+    outcome partitions are the quarantine (line_id, text, reason).  Returns
+    the landed request table; a rerun replaces everything.
 
-    The parse is persisted (memory and disk) so the two writes share it; lost
-    blocks are recomputed from the source lines."""
+    One scan, one parse and one write, with no cached intermediate: every
+    task writes each of its lines straight into its outcome's folder."""
     base = job_dir(spark, "ingest_request_lines", folder, out_dir)
-    parsed = rl.parse_request_lines(read_request_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rl.accepted_requests(parsed).write.mode("overwrite").parquet(f"{base}/requests")
-        rl.rejected_lines(parsed).write.mode("overwrite").parquet(f"{base}/quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{base}/requests")
+    parsed = rl.parse_request_lines(read_request_lines(spark, folder))
+    rl.landed_lines(parsed).write.mode("overwrite").partitionBy("outcome").parquet(f"{base}/lines")
+    return read_landed_requests(spark, base)
+
+
+def read_landed_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The request table landed by :func:`ingest_request_lines` under ``base``."""
+    lines = spark.read.parquet(f"{base}/lines")
+    return rl.accepted_requests(lines)
+
+
+def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The rejected lines landed by :func:`ingest_request_lines` under ``base``."""
+    return rl.rejected_lines(spark.read.parquet(f"{base}/lines"))
 
 
 def malformed_lines_report(spark: SparkSession, folder: str) -> DataFrame:

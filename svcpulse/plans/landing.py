@@ -37,13 +37,15 @@ def write_requests_by_day(spark: SparkSession, folder: str, out_dir: str | None
     """Write valid request rows into a folder partitioned by UTC day, replacing
     only the partitions written, and return the row count of each.
 
-    Each task writes one file per day it holds (Spark sorts rows by day within
-    the task), so no shuffle is needed and a busy day is spread over all
-    tasks."""
+    Rows are rebalanced by day before the write: adaptive execution groups
+    rows of a day into tasks of a target size and splits a busy day over
+    several tasks, so each day gets a few full-size files rather than one
+    small file per input task."""
     base = job_dir(spark, "write_requests_by_day", folder, out_dir)
     rows = read_valid_requests(spark, folder).withColumn("day", utc_day("timestamp"))
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(base)

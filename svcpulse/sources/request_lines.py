@@ -92,3 +92,17 @@ def outcome_counts(parsed: DataFrame, key: str = "collector") -> DataFrame:
         )
         .orderBy(F.col(key).asc_nulls_first())
     )
+
+
+def landed_lines(parsed: DataFrame, line: str = "line") -> DataFrame:
+    """All lines in one shape for a single write partitioned by ``outcome``:
+    typed request fields for every line, and the raw text kept only for
+    rejected lines (null for accepted ones)."""
+    return parsed.select(
+        "line_id",
+        "collector",
+        "received_at",
+        *REQUEST_FIELDS,
+        F.when(F.col("outcome") != "accepted", F.col(line)).alias("line"),
+        "outcome",
+    )

@@ -65,3 +65,18 @@ def test_counts_add_up(spark):
         assert r["total_lines"] == r["accepted"] + r["not_json"] + r["missing_key"] + r["invalid_value"]
     assert sum(r["total_lines"] for r in rows.values()) == len(LINES)
     assert rl.accepted_requests(parsed).count() + rl.rejected_lines(parsed).count() == len(LINES)
+
+
+def test_landing_splits_lines(spark, tmp_path):
+    from svcpulse.plans import ingest
+
+    folder = tmp_path / "in"
+    spark.createDataFrame([(i, c, RECV, t) for i, c, t in LINES], SCHEMA).write.parquet(str(folder / "request_lines.parquet"))
+    out = str(tmp_path / "out")
+    landed = ingest.ingest_request_lines(spark, str(folder), out)
+    quarantine = ingest.read_quarantine(spark, out)
+    assert sorted(r.line_id for r in landed.collect()) == [1, 2, 3, 4, 5]
+    reasons = {r.line_id: r.reason for r in quarantine.collect()}
+    assert reasons[6] == "not_json" and reasons[9] == "missing_key" and reasons[11] == "invalid_value"
+    assert landed.count() + quarantine.count() == len(LINES)
+    assert {r.line_id: r.line for r in quarantine.collect()}[8] == "GET /x 200 12ms"
