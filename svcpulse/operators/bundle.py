@@ -7,6 +7,7 @@ tables at once.
 """
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -39,13 +40,20 @@ def report_bundle(df: DataFrame, keys: Sequence[str] = (), exact: bool = False)
     }
 
 
-def write_bundle(bundle: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each report as its own Parquet table ``folder/<name>`` (replaced on rerun)."""
-    paths = {}
-    for name, df in bundle.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+def write_bundle(bundle: dict[str, DataFrame], folder: str, concurrency: int = 4) -> dict[str, str]:
+    """Write each report as its own Parquet table ``folder/<name>`` (replaced on rerun).
+
+    The writes are independent Spark jobs; up to ``concurrency`` of them are
+    submitted at once from a thread pool, so small reports do not leave the
+    cluster idle while they wait their turn."""
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in bundle}
+
+    def write(name: str) -> None:
+        bundle[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for f in [pool.submit(write, name) for name in bundle]:
+            f.result()
     return paths
 
 

@@ -124,16 +124,18 @@ def report_run_synthetic(spark: SparkSession, folder: str, out_dir: str | None =
     otherwise synthesise the run's table, drop invalid rows, count the kept
     rows and write the seven health reports keyed by run_id.
 
-    The generated rows are written once (partitioned by run) and the count and
-    reports read that table, so generation is not repeated per report and
-    the reports' lineage starts at a stored table."""
+    The generated rows are written once (partitioned by run) and everything
+    after reads that table, so generation is not repeated per report, the
+    reports' lineage starts at a stored table, and the validity rule is a
+    filter pushed into the Parquet scan (applied before the write it would
+    be pushed below the generator and evaluate the draws twice)."""
     base = job_dir(spark, "report_run_synthetic", folder, out_dir)
     runs = _runs(spark, folder)
     accepted = runs.where(F.col("num_records") >= MIN_RUN_RECORDS)
-    _synthetic(spark, folder, accepted).where(is_valid_request()).write.mode("overwrite").partitionBy(
-        "run_id"
-    ).parquet(f"{base}/requests")
-    kept = spark.read.parquet(f"{base}/requests")
+    _synthetic(spark, folder, accepted).write.mode("overwrite").partitionBy("run_id").parquet(
+        f"{base}/generated"
+    )
+    kept = spark.read.parquet(f"{base}/generated").where(is_valid_request())
     write_bundle(report_bundle(kept, keys=["run_id"]), f"{base}/reports")
     counts = kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("record_count"))
     ok = F.col("num_records") >= MIN_RUN_RECORDS
