@@ -193,6 +193,14 @@ def status_classes_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 STATUS_CLASSES_BY_HOUR_SQL = _status_classes_sql(utc_hour(), "hour")
 
 
+def status_classes_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Client (4xx) and server (5xx) error counts and shares per region."""
+    return health.status_classes_by(_valid(spark, folder), ["region"])
+
+
+STATUS_CLASSES_BY_REGION_SQL = _status_classes_sql("region", "region")
+
+
 def status_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (service, status code) and the code's share of the service."""
     return health.status_code_counts(_valid(spark, folder))
@@ -240,6 +248,11 @@ def health_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return health.health_by_region(_valid(spark, folder))
 
 
+def health_by_region_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly (UTC) health per region, to place an incident in space and time."""
+    return health.health_by_hour(_valid(spark, folder), keys=["region"])
+
+
 # ---------------------------------------------------------------- arrival
 
 
