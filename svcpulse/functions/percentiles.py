@@ -1,16 +1,15 @@
-"""Percentile aggregates.
-
-Both forms return input values and never interpolate: the P-th percentile of
-n values is the value at ascending rank ceil(P/100 * n) (nearest rank), so the
-median of an even count is the lower middle value.
-
-* :func:`approx_percentiles` uses Spark's mergeable quantile sketch with
-  bounded memory per group; at accuracy A the returned rank is within n / A
-  of the nearest rank.  One array-valued call computes all requested
-  percentiles from one sketch.
-* :func:`exact_percentiles` uses ``percentile_disc``, whose buffer is a map
-  from distinct value to count; memory grows with the distinct values of a
-  group (bounded by the value domain, e.g. 2-decimal latencies), not its rows.
+"""Approximate percentile aggregate.
+
+Percentiles here return input values and never interpolate: the P-th
+percentile of n values is the value at ascending rank ceil(P/100 * n)
+(nearest rank), so the median of an even count is the lower middle value.
+
+:func:`approx_percentiles` uses Spark's mergeable quantile sketch, with
+bounded memory per group; at accuracy A the returned rank is within n / A of
+the nearest rank.  One array-valued call computes all requested percentiles
+from one sketch.  Exact nearest-rank percentiles are computed by
+:func:`svcpulse.operators.ranks.nearest_rank_percentiles`, which selects the
+value by distributed counting instead of holding a group in one task.
 """
 
 from collections.abc import Sequence
@@ -26,9 +25,3 @@ def approx_percentiles(
 ) -> Column:
     """Aggregate returning an array with one approximate percentile per ``ps``."""
     return F.percentile_approx(F.col(col), list(ps), accuracy)
-
-
-def exact_percentiles(col: str, ps: Sequence[float]) -> Column:
-    """Aggregate returning an array of exact nearest-rank percentiles."""
-    arr = ", ".join(repr(float(p)) for p in ps)
-    return F.expr(f"percentile_disc(array({arr})) WITHIN GROUP (ORDER BY `{col}`)")

@@ -18,13 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from svcpulse.functions.flags import client_error, server_error
-from svcpulse.functions.percentiles import (
-    DEFAULT_ACCURACY,
-    approx_percentiles,
-    exact_percentiles,
-)
+from svcpulse.functions.percentiles import DEFAULT_ACCURACY, approx_percentiles
 from svcpulse.functions.rounding import exact_mean, pct
 from svcpulse.functions.timebuckets import utc_day, utc_hour
+from svcpulse.operators import ranks
 
 LATENCY_PS = (0.50, 0.95, 0.99)
 
@@ -47,10 +44,6 @@ def _pct_label(p: float) -> str:
     return f"p{round(p * 100):d}"
 
 
-def _percentiles(col: str, ps: Sequence[float], exact: bool, accuracy: int) -> Column:
-    return exact_percentiles(col, ps) if exact else approx_percentiles(col, ps, accuracy)
-
-
 def with_hour(df: DataFrame, ts: str = "timestamp", name: str = "hour") -> DataFrame:
     """Add the start of the UTC hour of ``ts``."""
     return df.withColumn(name, utc_hour(ts))
@@ -72,22 +65,21 @@ def latency_overall(
     Without keys the result is exactly one row, also on empty input (count 0,
     the rest null)."""
     keys = list(keys)
+    names = [f"{_pct_label(p)}_latency_ms" for p in LATENCY_PS]
     g = df.groupBy(*keys) if keys else df.groupBy()
-    out = g.agg(
+    stats = [
         rows().alias("total_records"),
         exact_mean("latency_ms", 2).alias("mean_latency_ms"),
-        _percentiles("latency_ms", LATENCY_PS, exact, accuracy).alias("_p"),
         F.min("latency_ms").alias("min_latency_ms"),
         F.max("latency_ms").alias("max_latency_ms"),
-    )
-    out = out.select(
-        *keys,
-        "total_records",
-        "mean_latency_ms",
-        *[F.col("_p")[i].alias(f"{_pct_label(p)}_latency_ms") for i, p in enumerate(LATENCY_PS)],
-        "min_latency_ms",
-        "max_latency_ms",
-    )
+    ]
+    if exact:
+        out = ranks.attach(g.agg(*stats), ranks.nearest_rank_percentiles(df, keys, "latency_ms", LATENCY_PS, names), keys)
+    else:
+        out = g.agg(*stats, approx_percentiles("latency_ms", LATENCY_PS, accuracy).alias("_p")).select(
+            "*", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
+        )
+    out = out.select(*keys, "total_records", "mean_latency_ms", *names, "min_latency_ms", "max_latency_ms")
     return out.orderBy(*order_keys(keys)) if keys else out
 
 
@@ -100,17 +92,17 @@ def latency_by(
 ) -> DataFrame:
     """Per group: record_count, exact mean latency and latency percentiles."""
     keys = list(keys)
-    out = df.groupBy(*keys).agg(
-        rows().alias("record_count"),
-        exact_mean("latency_ms", 2).alias("mean_latency_ms"),
-        _percentiles("latency_ms", ps, exact, accuracy).alias("_p"),
-    )
-    return out.select(
-        *keys,
-        "record_count",
-        "mean_latency_ms",
-        *[F.col("_p")[i].alias(f"{_pct_label(p)}_latency_ms") for i, p in enumerate(ps)],
-    ).orderBy(*order_keys(keys))
+    names = [f"{_pct_label(p)}_latency_ms" for p in ps]
+    stats = [rows().alias("record_count"), exact_mean("latency_ms", 2).alias("mean_latency_ms")]
+    if exact:
+        out = ranks.attach(
+            df.groupBy(*keys).agg(*stats), ranks.nearest_rank_percentiles(df, keys, "latency_ms", ps, names), keys
+        )
+    else:
+        out = df.groupBy(*keys).agg(*stats, approx_percentiles("latency_ms", ps, accuracy).alias("_p")).select(
+            "*", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
+        )
+    return out.select(*keys, "record_count", "mean_latency_ms", *names).orderBy(*order_keys(keys))
 
 
 def failure_by(df: DataFrame, keys: Sequence[str], worst_first: bool = False) -> DataFrame:
@@ -134,14 +126,24 @@ def relevance_by(
 ) -> DataFrame:
     """Per group: relevance mean, median, sample stddev, min and max (4 decimals)."""
     keys = list(keys)
-    out = df.groupBy(*keys).agg(
+    stats = [
         exact_mean("relevance_score", 4).alias("mean_relevance"),
-        _percentiles("relevance_score", [0.5], exact, accuracy)[0].alias("median_relevance"),
         F.round(F.stddev_samp("relevance_score"), 4).alias("stddev_relevance"),
         F.min("relevance_score").alias("min_relevance"),
         F.max("relevance_score").alias("max_relevance"),
-    )
-    return out.orderBy(*order_keys(keys))
+    ]
+    if exact:
+        out = ranks.attach(
+            df.groupBy(*keys).agg(*stats),
+            ranks.nearest_rank_percentiles(df, keys, "relevance_score", [0.5], ["median_relevance"]),
+            keys,
+        )
+    else:
+        out = df.groupBy(*keys).agg(
+            *stats, approx_percentiles("relevance_score", [0.5], accuracy)[0].alias("median_relevance")
+        )
+    cols = ["mean_relevance", "median_relevance", "stddev_relevance", "min_relevance", "max_relevance"]
+    return out.select(*keys, *cols).orderBy(*order_keys(keys))
 
 
 def health_by(
@@ -152,14 +154,24 @@ def health_by(
 ) -> DataFrame:
     """Per group: request_count, mean and P95 latency, failure rate, mean relevance."""
     keys = list(keys)
-    out = df.groupBy(*keys).agg(
+    stats = [
         rows().alias("request_count"),
         exact_mean("latency_ms", 2).alias("mean_latency_ms"),
-        _percentiles("latency_ms", [0.95], exact, accuracy)[0].alias("p95_latency_ms"),
         pct(failures(), rows()).alias("failure_rate_pct"),
         exact_mean("relevance_score", 4).alias("mean_relevance"),
-    )
-    return out.orderBy(*order_keys(keys))
+    ]
+    if exact:
+        out = ranks.attach(
+            df.groupBy(*keys).agg(*stats),
+            ranks.nearest_rank_percentiles(df, keys, "latency_ms", [0.95], ["p95_latency_ms"]),
+            keys,
+        )
+    else:
+        out = df.groupBy(*keys).agg(
+            *stats, approx_percentiles("latency_ms", [0.95], accuracy)[0].alias("p95_latency_ms")
+        )
+    cols = ["request_count", "mean_latency_ms", "p95_latency_ms", "failure_rate_pct", "mean_relevance"]
+    return out.select(*keys, *cols).orderBy(*order_keys(keys))
 
 
 def health_by_hour(df: DataFrame, keys: Sequence[str] = (), **kw) -> DataFrame:
@@ -180,20 +192,25 @@ def health_by_region(
 ) -> DataFrame:
     """Per region: request_count, mean, P95 and P99 latency, failure rate."""
     keys = [*keys, "region"]
-    out = df.groupBy(*keys).agg(
+    names = ["p95_latency_ms", "p99_latency_ms"]
+    stats = [
         rows().alias("request_count"),
         exact_mean("latency_ms", 2).alias("mean_latency_ms"),
-        _percentiles("latency_ms", [0.95, 0.99], exact, accuracy).alias("_p"),
         pct(failures(), rows()).alias("failure_rate_pct"),
+    ]
+    if exact:
+        out = ranks.attach(
+            df.groupBy(*keys).agg(*stats),
+            ranks.nearest_rank_percentiles(df, keys, "latency_ms", [0.95, 0.99], names),
+            keys,
+        )
+    else:
+        out = df.groupBy(*keys).agg(*stats, approx_percentiles("latency_ms", [0.95, 0.99], accuracy).alias("_p")).select(
+            "*", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
+        )
+    return out.select(*keys, "request_count", "mean_latency_ms", *names, "failure_rate_pct").orderBy(
+        *order_keys(keys)
     )
-    return out.select(
-        *keys,
-        "request_count",
-        "mean_latency_ms",
-        F.col("_p")[0].alias("p95_latency_ms"),
-        F.col("_p")[1].alias("p99_latency_ms"),
-        "failure_rate_pct",
-    ).orderBy(*order_keys(keys))
 
 
 def status_classes_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

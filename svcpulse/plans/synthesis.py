@@ -103,9 +103,15 @@ def synthetic_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _synthetic(spark, folder)
 
 
-def synthetic_health_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Regional health (exact percentiles) of each run's synthetic table."""
-    return health.health_by_region(_synthetic(spark, folder), keys=["run_id"], exact=True)
+def synthetic_health_by_region(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Regional health (exact percentiles) of each run's synthetic table.
+
+    The exact percentiles read their input twice, so the generated rows are
+    landed as a table first (generated once, lineage cut there)."""
+    base = job_dir(spark, "synthetic_health_by_region", folder, out_dir)
+    _synthetic(spark, folder).write.mode("overwrite").parquet(f"{base}/generated")
+    generated = spark.read.parquet(f"{base}/generated")
+    return health.health_by_region(generated, keys=["run_id"], exact=True)
 
 
 def synthetic_fidelity(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,34 @@ def test_hourly_p95(spark):
             group = valid[valid.hour == np.datetime64(r.hour.replace(tzinfo=None))]
         assert len(group) == r.request_count
         assert _rank_ok(group.latency_ms.to_numpy(), r.p95_latency_ms, 0.95)
+
+
+def test_nearest_rank_selection_brute_force(spark):
+    from svcpulse.operators.ranks import nearest_rank_percentiles
+
+    rng = np.random.default_rng(7)
+    rows = []
+    sizes = {"hot": 5000, "tiny": 1, "two": 2, None: 37, "ties": 400, "signed": 300}
+    for g, n in sizes.items():
+        if g == "ties":
+            vals = rng.integers(0, 5, n).astype(float)
+        elif g == "signed":
+            vals = np.round(rng.normal(0, 50, n), 3)
+            vals[:20] = 0.0
+        else:
+            vals = np.round(rng.lognormal(3, 1.5, n), 2)
+        rows += [(g, float(v)) for v in vals]
+    rows += [("hot", float("nan")), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = [0.01, 0.07, 0.5, 0.95, 0.99, 1.0]
+    names = [f"q{i}" for i in range(len(ps))]
+    got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], "v", ps, names).collect()}
+    assert set(got) == set(sizes)
+    for g in sizes:
+        vals = np.sort([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
+        n = len(vals)
+        for i, p in enumerate(ps):
+            from decimal import Decimal
+
+            r = max(1, math.ceil(Decimal(repr(p)) * n))
+            assert got[g][names[i]] == vals[r - 1], (g, p)
