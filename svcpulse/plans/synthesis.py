@@ -107,9 +107,12 @@ def synthetic_health_by_region(spark: SparkSession, folder: str, out_dir: str |
     """Regional health (exact percentiles) of each run's synthetic table.
 
     The exact percentiles read their input twice, so the generated rows are
-    landed as a table first (generated once, lineage cut there)."""
+    landed as a table first (generated once, lineage cut there).  Only the
+    columns the report reads are landed, so Catalyst prunes the other draws
+    (relevance, ids, timestamps) out of generation."""
     base = job_dir(spark, "synthetic_health_by_region", folder, out_dir)
-    _synthetic(spark, folder).write.mode("overwrite").parquet(f"{base}/generated")
+    needed = _synthetic(spark, folder).select("run_id", "region", "latency_ms", "status_code", "is_success")
+    needed.write.mode("overwrite").parquet(f"{base}/generated")
     generated = spark.read.parquet(f"{base}/generated")
     return health.health_by_region(generated, keys=["run_id"], exact=True)
 
