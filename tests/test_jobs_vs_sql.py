@@ -42,3 +42,14 @@ def test_every_sql_has_a_job():
 def test_job_matches_sql(spark, name, fn, sql, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(fn(spark, path), path, sql, ordered=name not in UNORDERED)
+
+
+def test_report_totals_reconcile(spark):
+    from svcpulse.sources.tables import read_valid_requests
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    r = reports.report_totals_reconciliation(spark, path).first()
+    n = read_valid_requests(spark, path).count()
+    assert r.consistent is True
+    assert r.overall_total == r.service_total == r.endpoint_total == r.hour_total == r.region_total == n
+    assert r.service_failures == r.endpoint_failures

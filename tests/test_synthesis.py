@@ -135,3 +135,38 @@ def test_gamma_small_shape_mean():
     for k in (0.5, 1.0, 2.5):
         x = beta_sampler.keyed_gamma(np.full(n, k), seed, run, rid, stream=9)
         assert abs(x.mean() - k) <= 5 * math.sqrt(k / n)
+
+
+def _one_run(spark, n, seed):
+    return spark.createDataFrame(
+        [(1, n, seed, 168, END)], "run_id long, num_records long, seed long, span_hours int, end_time timestamp"
+    )
+
+
+def test_generated_table_invariants(spark, tables):
+    _, profiles, status, regions, _ = tables
+    gen = synth.synthetic_requests(_one_run(spark, 10000, 42), profiles, status, regions)
+    assert gen.columns == synth.SYNTH_COLUMNS
+    pdf = gen.toPandas()
+    assert len(pdf) == 10000 and not pdf.isna().any().any()
+    assert set(pdf.status_code) <= {200, 404, 500, 302}
+    assert (pdf.is_success == (pdf.status_code < 400)).all()
+    assert pdf.service_name.nunique() == 3 and pdf.region.nunique() == 3
+    assert (pdf.latency_ms > 0).all() and pdf.relevance_score.between(0, 1).all()
+    again = synth.synthetic_requests(_one_run(spark, 10000, 42), profiles, status, regions)
+    assert gen.exceptAll(again).count() == 0
+    other_seed = synth.synthetic_requests(_one_run(spark, 10000, 43), profiles, status, regions)
+    assert gen.select("request_id").intersect(other_seed.select("request_id")).count() == 0
+    a = synth.with_latency(synth.with_profile(synth.with_service(synth.row_ids(_one_run(spark, 2000, 42)), profiles), profiles))
+    b = synth.with_latency(synth.with_profile(synth.with_service(synth.row_ids(_one_run(spark, 2000, 43)), profiles), profiles))
+    same = a.alias("a").join(b.alias("b"), ["run_id", "id"]).where("a.latency_ms = b.latency_ms").count()
+    assert same < 100
+
+
+def test_small_run_fills_every_report(spark, tables):
+    from svcpulse.operators.bundle import report_bundle
+
+    _, profiles, status, regions, _ = tables
+    gen = synth.synthetic_requests(_one_run(spark, 100, 7), profiles, status, regions)
+    for name, df in report_bundle(gen).items():
+        assert df.count() > 0, name
