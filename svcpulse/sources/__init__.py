@@ -2,9 +2,10 @@
 
 from svcpulse.sources.tables import (
     REQUEST_COLUMNS,
+    conform,
     read_table,
     read_requests,
     read_valid_requests,
 )
 
-__all__ = ["REQUEST_COLUMNS", "read_table", "read_requests", "read_valid_requests"]
+__all__ = ["REQUEST_COLUMNS", "conform", "read_table", "read_requests", "read_valid_requests"]

@@ -23,3 +23,21 @@ def test_mapping(spark):
     assert got["8"].status_code == 201 and got["8"].endpoint == "/ep-1"
     assert got["9"].status_code is None and got["9"].endpoint is None and got["9"].relevance_score is None
     assert got["10"].status_code == 200 and got["10"].is_success is True
+
+
+def test_conform_any_table(spark):
+    from pyspark.sql import functions as F
+
+    from svcpulse.sources import conform
+
+    raw = spark.createDataFrame(
+        [("x1", "checkout", 12, 503, "extra")], "id string, svc string, ms int, status_code int, junk string"
+    )
+    out = conform(raw, {"request_id": "id", "service_name": F.upper("svc"), "latency_ms": "ms"})
+    assert out.columns == [
+        "request_id", "timestamp", "service_name", "endpoint", "latency_ms", "status_code",
+        "is_success", "relevance_score", "region", "user_id",
+    ]
+    r = out.first()
+    assert (r.request_id, r.service_name, r.latency_ms, r.status_code, r.region) == ("x1", "CHECKOUT", 12.0, 503, None)
+    assert dict(out.dtypes)["latency_ms"] == "double" and dict(out.dtypes)["timestamp"] == "timestamp"
