@@ -3,8 +3,10 @@
 Every report is one ``groupBy(keys).agg(...)``: Spark aggregates partially in
 each task (map-side), shuffles only one buffer per group and task, then
 merges.  A hot group (say one service with a third of all rows) therefore
-costs no more shuffle than a cold one.  Latency percentiles share one sketch
-per group for all requested ranks.
+costs no more shuffle than a cold one.  Approximate percentiles share one
+sketch per group for all requested ranks; with ``exact=True`` they are
+selected by distributed counting (:mod:`svcpulse.operators.ranks`) and joined
+onto the other measures of the group.
 
 Inputs are expected to be valid rows (see
 :func:`svcpulse.functions.is_valid_request`); null keys form their own group
