@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from svcpulse.functions.rounding import pct
 from svcpulse.operators.health import failures, order_keys, rows
+from svcpulse.session import shared_dir
 
 
 def distinct_users(df: DataFrame, keys=("service_name",)) -> DataFrame:
@@ -47,6 +48,7 @@ def top_users(df: DataFrame, n: int = 20) -> DataFrame:
     The share's denominator is a scalar subquery (a global count), so no
     window over the whole table and no join is needed."""
     callers = df.where(F.col("user_id").isNotNull())
+    # The denominator is a global count: a narrow scan and no shuffle.
     total = callers.select(F.count(F.lit(1))).scalar()
     per_user = callers.groupBy("user_id").agg(rows().alias("request_count"), failures().alias("failed_requests"))
     top = per_user.orderBy(F.col("request_count").desc(), F.col("user_id").asc()).limit(n)
@@ -67,9 +69,12 @@ def slowest_requests(df: DataFrame, n: int = 100) -> DataFrame:
     in the final order, so the answer is the top ``n`` of them; otherwise
     ``k`` is doubled (or, once ``k`` covers the input, the input is used)."""
     order = [F.col("latency_ms").desc(), F.col("request_id").asc()]
+    shared_dir(df.sparkSession)
     k = 4 * n
     while True:
-        cand = df.orderBy(*order).limit(k)
+        # The k candidate rows are checkpointed (to the shared folder), so the
+        # completeness check and the result read them instead of rescanning.
+        cand = df.orderBy(*order).limit(k).checkpoint(eager=True)
         # Among rows with the top latency, the struct maximum picks one
         # deterministically (larger non-null values first).
         per_id = cand.groupBy("request_id").agg(
