@@ -1,9 +1,10 @@
 """Parse raw collector lines (one JSON object per line) into request rows.
 
-Parsing is declarative: every field is read with ``from_json`` as text under
-a declared schema (Spark keeps numbers as their literal text), then typed
-with ``try_cast``, so a number and numeric text parse alike and a bad value
-becomes null instead of failing the job.  Each line gets exactly one outcome:
+Parsing is declarative and reads each line once: every field is read with
+``from_json`` as text under a declared schema (Spark keeps numbers as their
+literal text) and broken lines land in a corrupt-record column; fields are
+then typed with ``try_cast``, so a number and numeric text parse alike and a
+bad value becomes null instead of failing the job.  Each line gets exactly one outcome:
 
 * ``not_json``       not one JSON object after trimming (empty, cut off, text)
 * ``missing_key``    request_id or timestamp absent, null or unparseable
@@ -23,6 +24,16 @@ from svcpulse.functions.validity import is_valid_request
 from svcpulse.sources.tables import REQUEST_FIELDS
 
 LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REQUEST_FIELDS])
+# The same fields plus a column that receives the text of a line that is not
+# valid JSON, so one parse both types the fields and detects broken lines.
+_CORRUPT = "_corrupt_line"
+_PARSE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    # Strict JSON: NaN and Infinity tokens make a line invalid.
+    "allowNonNumericNumbers": "false",
+}
 _WHITESPACE = " \t\r\n\f"
 OUTCOMES = ["accepted", "not_json", "missing_key", "invalid_value"]
 
@@ -42,8 +53,8 @@ def _field(name: str) -> Column:
 def parse_request_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the ten typed request columns and an ``outcome`` to every line."""
     text = F.btrim(F.col(line), F.lit(_WHITESPACE))
-    is_object = F.json_object_keys(text).isNotNull() & text.endswith("}")
-    j = F.from_json(text, LINE_SCHEMA)
+    j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    is_object = text.startswith("{") & text.endswith("}") & j[_CORRUPT].isNull()
     staged = lines.select("*", is_object.alias("_obj"), j.alias("_j"))
     typed = staged.select(
         *lines.columns,
