@@ -117,3 +117,19 @@ def latency_histogram(df: DataFrame, keys=("service_name",)) -> DataFrame:
     return out.orderBy(*order_keys(keys), "bucket_lower_ms")
 
 
+
+
+def merge_histograms(*histograms: DataFrame, keys=("service_name",)) -> DataFrame:
+    """Sum latency histograms (of different tables or periods) bucket by bucket.
+
+    Power-of-two buckets are the same everywhere, so merging is a union and
+    one aggregation of the (small) bucket rows."""
+    keys = list(keys)
+    stacked = histograms[0]
+    for h in histograms[1:]:
+        stacked = stacked.unionByName(h)
+    return (
+        stacked.groupBy(*keys, "bucket_lower_ms", "bucket_upper_ms")
+        .agg(F.sum("request_count").cast("long").alias("request_count"))
+        .orderBy(*order_keys(keys), "bucket_lower_ms")
+    )

@@ -48,3 +48,14 @@ def test_deduped_failures(spark):
     )
     got = [tuple(r) for r in dedupe.failure_by_service_deduped(df).collect()]
     assert got == [("s", 2, 1, 50.0)]
+
+
+def test_histograms_merge_like_the_union(spark):
+    from svcpulse.operators.users import latency_histogram, merge_histograms
+
+    a = spark.createDataFrame([("s", 1.0), ("s", 3.0), ("s", 0.3), (None, 8.0)], "service_name string, latency_ms double")
+    b = spark.createDataFrame([("s", 2.0), ("t", 1024.0), (None, 15.99)], "service_name string, latency_ms double")
+    merged = [tuple(r) for r in merge_histograms(latency_histogram(a), latency_histogram(b)).collect()]
+    whole = [tuple(r) for r in latency_histogram(a.unionByName(b)).collect()]
+    assert merged == whole
+    assert (None, 8.0, 16.0, 2) in whole and ("s", 0.25, 0.5, 1) in whole and ("s", 2.0, 4.0, 2) in whole
