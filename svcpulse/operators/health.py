@@ -247,3 +247,64 @@ def status_code_counts(df: DataFrame, keys: Sequence[str] = ("service_name",)) -
         "request_count",
         pct(F.col("request_count"), F.sum("request_count").over(w)).alias("share_pct"),
     ).orderBy(*order_keys(keys), F.col("status_code").asc_nulls_first())
+
+
+# Named measures for :func:`summarize`: simple aggregates, and percentiles
+# given as (column, p), which share one sketch per column.
+_SIMPLE_MEASURES = {
+    "request_count": lambda: rows(),
+    "failed_requests": lambda: failures(),
+    "failure_rate_pct": lambda: pct(failures(), rows()),
+    "mean_latency_ms": lambda: exact_mean("latency_ms", 2),
+    "min_latency_ms": lambda: F.min("latency_ms"),
+    "max_latency_ms": lambda: F.max("latency_ms"),
+    "mean_relevance": lambda: exact_mean("relevance_score", 4),
+    "stddev_relevance": lambda: F.round(F.stddev_samp("relevance_score"), 4),
+    "min_relevance": lambda: F.min("relevance_score"),
+    "max_relevance": lambda: F.max("relevance_score"),
+    "client_errors": lambda: F.count_if(client_error()),
+    "server_errors": lambda: F.count_if(server_error()),
+    "client_error_pct": lambda: pct(F.count_if(client_error()), rows()),
+    "server_error_pct": lambda: pct(F.count_if(server_error()), rows()),
+    "distinct_users": lambda: F.count_distinct("user_id"),
+}
+_PERCENTILE_MEASURES = {
+    "p50_latency_ms": ("latency_ms", 0.50),
+    "p95_latency_ms": ("latency_ms", 0.95),
+    "p99_latency_ms": ("latency_ms", 0.99),
+    "median_relevance": ("relevance_score", 0.50),
+}
+MEASURES = [*_SIMPLE_MEASURES, *_PERCENTILE_MEASURES]
+
+
+def summarize(
+    df: DataFrame, by: Sequence[str], measures: Sequence[str], accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
+    """One grouped summary with any of the named ``MEASURES``, ordered by ``by``.
+
+    The fixed reports are presets of this: e.g. failure by endpoint is
+    ``summarize(df, ["service_name", "endpoint"], ["request_count",
+    "failed_requests", "failure_rate_pct"])``.  All percentile measures of a
+    column come from one shared sketch."""
+    by = list(by)
+    unknown = [m for m in measures if m not in _SIMPLE_MEASURES and m not in _PERCENTILE_MEASURES]
+    if unknown:
+        raise ValueError(f"unknown measures {unknown}; choose from {MEASURES}")
+    aggs = [_SIMPLE_MEASURES[m]().alias(m) for m in measures if m in _SIMPLE_MEASURES]
+    sketches: dict[str, list[float]] = {}
+    for m in measures:
+        if m in _PERCENTILE_MEASURES:
+            col, p = _PERCENTILE_MEASURES[m]
+            sketches.setdefault(col, []).append(p)
+    aggs += [approx_percentiles(col, ps, accuracy).alias(f"_p_{col}") for col, ps in sketches.items()]
+    g = df.groupBy(*by) if by else df.groupBy()
+    out = g.agg(*aggs)
+    cols = []
+    for m in measures:
+        if m in _PERCENTILE_MEASURES:
+            col, p = _PERCENTILE_MEASURES[m]
+            cols.append(F.col(f"_p_{col}")[sketches[col].index(p)].alias(m))
+        else:
+            cols.append(F.col(m))
+    out = out.select(*by, *cols)
+    return out.orderBy(*order_keys(by)) if by else out

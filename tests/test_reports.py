@@ -174,3 +174,17 @@ def test_bundle_with_shared_input(eight):
             ("svc-a", 4, 1, 25.0),
         ]
     assert not df.is_cached
+
+
+def test_summarize_matches_presets(eight):
+    from svcpulse.operators.health import MEASURES, summarize
+
+    got = summarize(eight, ["service_name", "endpoint"], ["request_count", "failed_requests", "failure_rate_pct"])
+    assert rows(got) == rows(health.failure_by(eight, ["service_name", "endpoint"]))
+    reg = summarize(eight, ["region"], ["request_count", "mean_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms"])
+    assert rows(reg) == rows(health.latency_by(eight, ["region"]))
+    one = summarize(eight, [], ["request_count", "median_relevance", "distinct_users", "client_errors", "server_error_pct"])
+    assert rows(one) == [(8, 0.5, 8, 1, 25.0)]
+    assert "p99_latency_ms" in MEASURES
+    with pytest.raises(ValueError):
+        summarize(eight, [], ["nonsense"])
