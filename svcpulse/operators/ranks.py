@@ -10,11 +10,15 @@ Finding it never gathers a group's values in one place:
    by the bin count, not by the rows.
 2. A running count over a group's bins finds, for every requested rank, the
    bin holding it and the rank inside that bin.
-3. Only rows in those target bins are counted per distinct value, and a
-   running count inside each target bin picks the value at the rank.
-
-Two scans of the input and a few small shuffles; a group holding a third of
-all rows is spread over its bins and values like any other.
+3. While a target interval still holds too many rows, it is cut into linear
+   sub-bins and step 2 repeats inside it (each step divides it by 4,096).
+4. Only rows in the final intervals are counted per distinct value, and a
+   running count inside each interval picks the value at the rank.
+
+Two scans of the input (plus one per refinement step, which only happens
+for intervals above a million rows) and a few small shuffles; a group
+holding a third of all rows is spread over its bins and values like any
+other.
 """
 
 from collections.abc import Sequence
@@ -24,19 +28,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from svcpulse.session import shared_dir
+
 
 _BINS_PER_OCTAVE = 64
 _OFFSET = 1_000_000
+# Linear sub-bins per refinement step, and the interval size at which the
+# final walk over distinct values takes over.
+SUB_BINS = 4096
+MAX_CANDIDATES = 1_000_000
+_INF = float("inf")
 
 
 def value_bin(v: Column) -> Column:
-    """A bin number that never decreases as ``v`` grows (any finite double).
+    """A bin number that never decreases as ``v`` grows.
 
     ``log2`` is semi-monotonic (x <= y gives log2(x) <= log2(y)), and floor
-    keeps that order."""
+    keeps that order; infinities get bins of their own at either end."""
     pos = F.lit(_OFFSET) + F.floor(F.log2(v) * _BINS_PER_OCTAVE)
     neg = F.lit(-_OFFSET) - F.floor(F.log2(-v) * _BINS_PER_OCTAVE)
-    return F.when(v > 0, pos).when(v < 0, neg).otherwise(F.lit(0)).cast("long")
+    return (
+        F.when(v == _INF, F.lit(3 * _OFFSET))
+        .when(v == -_INF, F.lit(-3 * _OFFSET))
+        .when(v > 0, pos)
+        .when(v < 0, neg)
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
 
 
 def _null_safe(a: str, b: str, cols: Sequence[str]) -> Column:
@@ -44,48 +62,84 @@ def _null_safe(a: str, b: str, cols: Sequence[str]) -> Column:
     return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in cols])
 
 
+def _pick_bins(hist: DataFrame, group: Sequence[str], order: str, rank: Column) -> DataFrame:
+    """Rows of ``hist`` (per group and ordered bin: _c rows, _lo, _hi) whose bin
+    holds ``rank``; adds ``_rr``, the rank inside that bin."""
+    w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("_cum", F.sum("_c").over(w))
+    hit = cum.where((F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum")))
+    return hit.withColumn("_rr", rank - (F.col("_cum") - F.col("_c")))
+
+
+def _inside(rows: DataFrame, targets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows joined to the targets of their group whose [_lo, _hi] holds the value."""
+    cond = _null_safe("r", "t", group) & (F.col("r._v") >= F.col("t._lo")) & (F.col("r._v") <= F.col("t._hi"))
+    return rows.alias("r").join(targets.alias("t"), cond).select(
+        *[F.col(f"r.{k}").alias(k) for k in group],
+        F.col("t._i").alias("_i"),
+        F.col("t._rr").alias("_rr"),
+        F.col("t._lo").alias("_lo"),
+        F.col("t._hi").alias("_hi"),
+        F.col("r._v").alias("_v"),
+    )
+
+
 def nearest_rank_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ps: Sequence[float],
+    names: Sequence[str],
+    max_candidates: int = MAX_CANDIDATES,
 ) -> DataFrame:
     """One row per group with rows: ``keys`` and one exact percentile column
     per ``ps`` (named by ``names``).  Null and NaN values are ignored; null
-    keys form their own group."""
+    keys form their own group.
+
+    Each requested rank is narrowed to a value interval: first a log-scale
+    bin, then, while an interval still holds more than ``max_candidates``
+    rows, one of ``SUB_BINS`` linear sub-bins of it.  The value is then found
+    by a running count over the distinct values of the interval."""
     keys = list(keys)
+    group = [*keys, "_g"]  # a constant key keeps every join an equi-join
     v = F.col(value)
-    rows = df.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v")).withColumn("_b", value_bin(F.col("_v")))
-
-    hist = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*keys)
-    cum = hist.select(
-        *keys,
-        "_b",
-        "_c",
-        F.sum("_c").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)).alias("_hi"),
-        F.sum("_c").over(by_group).alias("_n"),
-    )
-    targets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(Decimal(repr(p))).alias("p")) for i, p in enumerate(ps)])
-    ranked = cum.select("*", F.explode(targets).alias("_t")).withColumn(
-        "_r", F.greatest(F.ceil(F.col("_t.p") * F.col("_n").cast("decimal(38,0)")), F.lit(1)).cast("long")
-    )
-    hits = ranked.where((F.col("_hi") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_hi"))).select(
-        *keys, F.col("_t.i").alias("_i"), "_b", (F.col("_r") - (F.col("_hi") - F.col("_c"))).alias("_rr")
-    )
+    rows = df.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v")).withColumn("_g", F.lit(0))
 
-    # Target bins are at most groups x len(ps) rows.  They come out of a
-    # shuffle, so adaptive execution measures them and broadcasts them to the
-    # joins below when they are small.
-    want = hits.select(*keys, "_b").distinct().alias("w")
-    cand = rows.alias("r").join(want, _null_safe("r", "w", [*keys, "_b"]), "left_semi")
-    per_value = cand.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc")).alias("pv")
-    joined = per_value.join(hits.alias("h"), _null_safe("pv", "h", [*keys, "_b"])).select(
-        *[F.col(f"pv.{k}").alias(k) for k in keys],
-        F.col("h._i").alias("_i"),
-        F.col("h._rr").alias("_rr"),
-        F.col("pv._v").alias("_v"),
-        F.col("pv._vc").alias("_vc"),
+    hist = rows.groupBy(*group, value_bin(F.col("_v")).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
+    hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(Decimal(repr(p))).alias("p")) for i, p in enumerate(ps)])
+    hist = hist.select("*", F.explode(wanted).alias("_t")).select(
+        "*",
+        F.col("_t.i").alias("_i"),
+        F.greatest(F.ceil(F.col("_t.p") * F.col("_n").cast("decimal(38,0)")), F.lit(1)).cast("long").alias("_r"),
     )
-    within = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    walked = joined.withColumn("_cv", F.sum("_vc").over(within))
+    targets = _pick_bins(hist, [*group, "_i"], "_b", F.col("_r")).select(*group, "_i", "_rr", "_lo", "_hi", "_c")
+
+    spark = df.sparkSession
+    while True:
+        wide = targets.where(F.col("_lo") < F.col("_hi")).agg(F.max("_c")).first()[0]
+        if wide is None or wide <= max_candidates:
+            break
+        # Refine only the wide intervals; the small target table is checkpointed
+        # so the lineage does not grow with the number of steps.
+        shared_dir(spark)
+        inside = _inside(rows, targets, group)
+        width = F.col("_hi") - F.col("_lo")
+        sub = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width * SUB_BINS), F.lit(SUB_BINS - 1)))
+        sub_hist = inside.groupBy(*group, "_i", "_rr", F.coalesce(sub, F.lit(0)).cast("long").alias("_s")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+        )
+        targets = (
+            _pick_bins(sub_hist.withColumnRenamed("_rr", "_rank"), [*group, "_i"], "_s", F.col("_rank"))
+            .select(*group, "_i", "_rr", "_lo", "_hi", "_c")
+            .checkpoint(eager=True)
+        )
+
+    per_value = _inside(rows, targets, group).groupBy(*group, "_i", "_rr", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    within = Window.partitionBy(*group, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    walked = per_value.withColumn("_cv", F.sum("_vc").over(within))
     picked = walked.where((F.col("_cv") >= F.col("_rr")) & (F.col("_cv") - F.col("_vc") < F.col("_rr")))
     return picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]
