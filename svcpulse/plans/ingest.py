@@ -93,15 +93,20 @@ def ingest_request_lines(spark: SparkSession, folder: str, out_dir: str | None =
     return read_landed_requests(spark, base)
 
 
+def _landed(spark: SparkSession, base: str) -> DataFrame:
+    # Read with the declared shape: a run over no lines leaves no data files.
+    schema = rl.landed_lines(rl.parse_request_lines(spark.createDataFrame([], REQUEST_LINES_SCHEMA))).schema
+    return spark.read.schema(schema).parquet(f"{base}/lines")
+
+
 def read_landed_requests(spark: SparkSession, base: str) -> DataFrame:
     """The request table landed by :func:`ingest_request_lines` under ``base``."""
-    lines = spark.read.parquet(f"{base}/lines")
-    return rl.accepted_requests(lines)
+    return rl.accepted_requests(_landed(spark, base))
 
 
 def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """The rejected lines landed by :func:`ingest_request_lines` under ``base``."""
-    return rl.rejected_lines(spark.read.parquet(f"{base}/lines"))
+    return rl.rejected_lines(_landed(spark, base))
 
 
 def malformed_lines_report(spark: SparkSession, folder: str) -> DataFrame:

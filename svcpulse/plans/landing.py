@@ -51,7 +51,7 @@ def write_requests_by_day(spark: SparkSession, folder: str, out_dir: str | None
         .parquet(base)
     )
     written = rows.select("day").distinct().withColumnRenamed("day", "_d")
-    landed = spark.read.parquet(base).groupBy("day").agg(F.count(F.lit(1)).alias("row_count"))
+    landed = spark.read.schema(rows.schema).parquet(base).groupBy("day").agg(F.count(F.lit(1)).alias("row_count"))
     return (
         landed.join(written, landed["day"].eqNullSafe(written["_d"]), "left_semi")
         .orderBy(F.col("day").asc_nulls_first())

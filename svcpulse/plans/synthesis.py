@@ -141,10 +141,10 @@ def report_run_synthetic(spark: SparkSession, folder: str, out_dir: str | None =
     base = job_dir(spark, "report_run_synthetic", folder, out_dir)
     runs = _runs(spark, folder)
     accepted = runs.where(F.col("num_records") >= MIN_RUN_RECORDS)
-    _synthetic(spark, folder, accepted).write.mode("overwrite").partitionBy("run_id").parquet(
-        f"{base}/generated"
-    )
-    kept = spark.read.parquet(f"{base}/generated").where(is_valid_request())
+    generated = _synthetic(spark, folder, accepted)
+    generated.write.mode("overwrite").partitionBy("run_id").parquet(f"{base}/generated")
+    # Read with the declared shape: when every run is rejected no file is written.
+    kept = spark.read.schema(generated.schema).parquet(f"{base}/generated").where(is_valid_request())
     write_bundle(report_bundle(kept, keys=["run_id"]), f"{base}/reports")
     counts = kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("record_count"))
     ok = F.col("num_records") >= MIN_RUN_RECORDS

@@ -85,3 +85,39 @@ def test_default_folders_are_per_input(spark, folder, tmp_path):
     assert a == _sorted(latest_delivery(src))
     assert b == _sorted(latest_delivery(read_requests(spark, str(other))))
     assert len(b) < len(a)
+
+
+def test_jobs_on_empty_inputs(spark, tmp_path):
+    from svcpulse.plans import ingest, synthesis
+
+    empty = tmp_path / "empty"
+    spark.createDataFrame([], REQUEST_SCHEMA).write.parquet(str(empty / "requests.parquet"))
+    spark.createDataFrame([], "line_id long, collector string, received_at timestamp, line string").write.parquet(
+        str(empty / "request_lines.parquet")
+    )
+    spark.createDataFrame(
+        [(1, 10, 5, 24, T0)], "run_id long, num_records long, seed long, span_hours int, end_time timestamp"
+    ).write.parquet(str(empty / "synth_runs.parquet"))
+    for name, schema in [
+        ("service_profiles", "service_name string, traffic_weight double, latency_mu double, latency_sigma double, relevance_a double, relevance_b double, endpoints array<string>"),
+        ("status_weights", "status_code int, weight double, reason string"),
+        ("region_weights", "region string, weight double"),
+    ]:
+        spark.createDataFrame([], schema).write.parquet(str(empty / f"{name}.parquet"))
+    folder = str(empty)
+    assert landing.write_requests_by_day(spark, folder, str(tmp_path / "d")).count() == 0
+    assert ingest.ingest_request_lines(spark, folder, str(tmp_path / "i")).count() == 0
+    assert ingest.read_quarantine(spark, str(tmp_path / "i")).count() == 0
+    assert [tuple(r) for r in synthesis.report_run_synthetic(spark, folder, str(tmp_path / "s")).collect()] == [(1, False, None)]
+    assert landing.upsert_requests_by_arrival(spark, folder, str(tmp_path / "u")).count() == 0
+    assert landing.hourly_health_incremental(spark, folder, str(tmp_path / "h")).count() == 0
+    counts = {r.report_name: r.row_count for r in landing.report_bundle(spark, folder, str(tmp_path / "b")).collect()}
+    assert counts == {
+        "overall_latency": 1,
+        "per_service_latency": 0,
+        "failure_rates_by_service": 0,
+        "failure_rates_by_endpoint": 0,
+        "relevance_by_service": 0,
+        "hourly_metrics": 0,
+        "region_metrics": 0,
+    }
