@@ -8,14 +8,20 @@ and overwrite mode: Spark replays an unfinished batch with the same id and
 input after a restart, so every line or row lands exactly once.
 """
 
-from svcpulse.streaming.ingest import start_line_ingest
+from svcpulse.streaming.ingest import read_ingest_quarantine, read_ingested_requests, start_line_ingest
 from svcpulse.streaming.reports import (
+    FAILURE_BY_SERVICE_SCHEMA,
+    HOURLY_HEALTH_SCHEMA,
+    read_merged_table,
     start_failure_by_service,
     start_hourly_health,
-    read_merged_table,
 )
 
 __all__ = [
+    "FAILURE_BY_SERVICE_SCHEMA",
+    "HOURLY_HEALTH_SCHEMA",
+    "read_ingest_quarantine",
+    "read_ingested_requests",
     "start_line_ingest",
     "start_failure_by_service",
     "start_hourly_health",

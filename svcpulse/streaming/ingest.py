@@ -1,6 +1,7 @@
 """Continuous ingest of raw collector lines."""
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,3 +45,27 @@ def start_line_ingest(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def _landed(spark: SparkSession, path: str, shape: DataFrame) -> DataFrame:
+    try:
+        return spark.read.schema(shape.schema).parquet(path)
+    except AnalysisException:
+        # No micro-batch has landed anything yet.
+        return spark.createDataFrame([], shape.schema)
+
+
+def _empty_parse(spark: SparkSession) -> DataFrame:
+    return rl.parse_request_lines(spark.createDataFrame([], REQUEST_LINES_SCHEMA))
+
+
+def read_ingested_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted request rows landed so far by :func:`start_line_ingest`."""
+    shape = rl.accepted_requests(_empty_parse(spark))
+    return _landed(spark, f"{out_dir.rstrip('/')}/requests", shape).select(*shape.columns)
+
+
+def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected lines landed so far by :func:`start_line_ingest`."""
+    shape = rl.rejected_lines(_empty_parse(spark))
+    return _landed(spark, f"{out_dir.rstrip('/')}/quarantine", shape).select(*shape.columns)
