@@ -32,3 +32,18 @@ def test_ingest_stream_restart(spark, tmp_path):
     rejected = sorted(r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert accepted == [i for i in range(75) if i % 5]
     assert rejected == [i for i in range(75) if i % 5 == 0]
+
+
+def test_readers_before_the_first_batch(spark, tmp_path):
+    from svcpulse.streaming import (
+        HOURLY_HEALTH_SCHEMA,
+        read_ingest_quarantine,
+        read_ingested_requests,
+        read_merged_table,
+    )
+
+    out = str(tmp_path / "nothing-yet")
+    assert read_ingested_requests(spark, out).count() == 0
+    assert read_ingest_quarantine(spark, out).columns == ["line_id", "collector", "received_at", "line", "reason"]
+    table = read_merged_table(spark, out, HOURLY_HEALTH_SCHEMA)
+    assert table.count() == 0 and table.columns[0] == "hour"
