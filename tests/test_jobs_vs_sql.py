@@ -53,3 +53,16 @@ def test_report_totals_reconcile(spark):
     assert r.consistent is True
     assert r.overall_total == r.service_total == r.endpoint_total == r.hour_total == r.region_total == n
     assert r.service_failures == r.endpoint_failures
+
+
+@pytest.mark.parametrize(
+    "fn,sql",
+    [
+        (reports.latency_overall_exact, reports.LATENCY_OVERALL_EXACT_SQL),
+        (reports.latency_by_service_exact, reports.LATENCY_BY_SERVICE_EXACT_SQL),
+    ],
+    ids=["latency_overall_exact", "latency_by_service_exact"],
+)
+def test_exact_percentiles_at_larger_scale(spark, fn, sql):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(fn(spark, path), path, sql)
