@@ -22,21 +22,23 @@ def distinct_users(df: DataFrame, keys=("service_name",)) -> DataFrame:
     )
 
 
-def approx_distinct_users(df: DataFrame, keys=("service_name",), rsd: float = 0.01) -> DataFrame:
-    """Rows and a HyperLogLog++ estimate of distinct callers per group.
+def approx_distinct_users(df: DataFrame, keys=("service_name",), lg_k: int = 14) -> DataFrame:
+    """Rows and an HLL sketch estimate of distinct non-null callers per group.
 
-    With ``rsd`` 0.01 the relative standard error is about 1% (a 5% error is
-    five standard errors away); the estimate is
+    Uses Spark's DataSketches HLL aggregate (``hll_sketch_agg``): a compact
+    binary sketch per group, merged across tasks, and mergeable across tables
+    or periods too.  With ``lg_k`` 14 the relative standard error is about
+    0.8%, so a 5% miss is about six standard errors away.  The estimate is
     capped at the group's non-null caller rows, which it can never exceed."""
     keys = list(keys)
     return (
         df.groupBy(*keys)
         .agg(
             rows().alias("request_count"),
-            F.approx_count_distinct("user_id", rsd).alias("_u"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("_u"),
             F.count("user_id").alias("_nn"),
         )
-        .select(*keys, "request_count", F.least("_u", "_nn").alias("approx_users"))
+        .select(*keys, "request_count", F.least("_u", "_nn").cast("long").alias("approx_users"))
         .orderBy(*order_keys(keys))
     )
 

@@ -59,3 +59,18 @@ def test_histograms_merge_like_the_union(spark):
     whole = [tuple(r) for r in latency_histogram(a.unionByName(b)).collect()]
     assert merged == whole
     assert (None, 8.0, 16.0, 2) in whole and ("s", 0.25, 0.5, 1) in whole and ("s", 2.0, 4.0, 2) in whole
+
+
+def test_approx_distinct_users_within_five_percent(spark):
+    import os
+
+    from svcpulse.plans import callers
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = {r.service_name: (r.request_count, r.distinct_users) for r in callers.distinct_users_by_service(spark, folder).collect()}
+    approx = callers.approx_distinct_users_by_service(spark, folder).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        n, d = exact[r.service_name]
+        assert r.request_count == n
+        assert abs(r.approx_users - d) <= 0.05 * d and r.approx_users <= n
