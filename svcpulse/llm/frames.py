@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from svcpulse.llm.textbytes import slices
 from svcpulse.session import shared_dir
 
 
@@ -32,15 +33,17 @@ def fresh(df: DataFrame, *names: str) -> list[str]:
 
 
 def add_columns(df: DataFrame, column: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
-    """``df`` with new last columns that ``compute`` derives from whole batches of ``column``.
+    """``df`` with new last columns that ``compute`` derives from the text ``column``.
 
-    Rows and all other columns pass through unchanged."""
+    ``compute`` gets whole texts, about 8 MB at a time.  Rows and all other columns
+    pass through unchanged."""
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            new = compute(b.column(at))
-            yield pa.RecordBatch.from_arrays([*b.columns, *new], names=[*b.schema.names, *(f.name for f in fields)])
+            for i, j in slices(b.column(at), 8 << 20):
+                part = b.slice(i, j - i)
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(at))], names=[*b.schema.names, *(f.name for f in fields)])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, *fields]))
 
