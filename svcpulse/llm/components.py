@@ -1,9 +1,9 @@
 """Connected components, and link counting inside bounded blocks.
 
-``components`` contracts a graph held in a DataFrame: in every round each node joins the
-neighbour (or itself) that a fresh pseudo-random order puts first, and edges are drawn
-anew between the joined nodes.  A constant share of nodes disappears each time, so long
-chains take few rounds too, and no task sees a whole component.
+``components`` contracts a graph held in a DataFrame.  In every round each partition
+replaces its edges by a spanning forest, each node joins the neighbour (or itself) that an
+order puts first, and edges are drawn anew between the joined nodes.  Long chains take few
+rounds too, and no task needs to see a whole component.
 """
 
 from collections.abc import Iterator
@@ -16,22 +16,46 @@ from pyspark.sql import functions as F
 from svcpulse.llm.frames import settle
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges of one partition -> as few edges that connect the same nodes, each to its smallest."""
+    parent: dict[int, int] = {}
+
+    def root(i: int) -> int:
+        while (up := parent.setdefault(i, i)) != i:
+            parent[i] = i = parent[up]
+        return i
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = root(a), root(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    found = [(r, i) for i in parent if (r := root(i)) != i]
+    yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def _thinned(edges: DataFrame) -> DataFrame:
+    ordered = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return settle(ordered.distinct().mapInArrow(_forest, "a long, b long"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) of longs -> ``node`` and ``root`` (the same for a whole component).
 
     Only nodes with an edge to another node appear."""
-    edges = settle(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    edges = _thinned(edges)
     joined = None
     turn = 0
     while not edges.isEmpty():
         turn += 1
-        ranked = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("r"), F.col(c).alias("n"))
+        # by turns the smallest neighbour, which ends stars at once, and a random one, which halves chains
+        rank = (lambda c: F.col(c)) if turn % 2 else (lambda c: F.xxhash64(F.lit(turn), c))
+        ranked = lambda c: F.struct(rank(c).alias("r"), F.col(c).alias("n"))
         both = edges.select("a", ranked("b").alias("to")).unionAll(edges.select(F.col("b").alias("a"), ranked("a").alias("to")))
         first = both.groupBy("a").agg(F.min("to").alias("to"))
         step = settle(first.select(F.col("a").alias("was"), F.least("to", ranked("a"))["n"].alias("now")))
         ends = edges.join(step, F.col("a") == F.col("was")).select(F.col("now").alias("a"), "b")
-        ends = ends.join(step, F.col("b") == F.col("was")).select("a", F.col("now").alias("b"))
-        edges = settle(ends.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = _thinned(ends.join(step, F.col("b") == F.col("was")).select("a", F.col("now").alias("b")))
         if joined is None:
             joined = step.select(F.col("was").alias("node"), F.col("now").alias("root"))
         else:

@@ -1,5 +1,6 @@
 """DataFrame helpers shared by the corpus operators."""
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,13 +13,13 @@ from svcpulse.session import shared_dir
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and go on from there.
+    """Write ``df`` once to the shared checkpoint folder and go on from the written table.
 
-    The copy survives lost executors, and nothing before it is computed again."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+    The copy survives lost executors, nothing before it is computed again, and the
+    optimizer starts afresh, which matters in loops."""
+    path = f"{shared_dir(df.sparkSession)}/svcpulse/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fresh(df: DataFrame, *names: str) -> list[str]:

@@ -34,7 +34,7 @@ RECALL = 0.999
 TOKENS = 32
 # Sampled tokens per split below the first, and splits at most.
 BRANCHES = 2
-DEPTH = 5
+DEPTH = 4
 # Parts of at most so many texts are compared pair by pair.
 SMALL = 48
 # Texts and word runs of a block that is checked exactly.
@@ -164,6 +164,8 @@ def candidates(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = R
     rows = nodes.select("node", "tokens").mapInArrow(begin, PATHS)
     for level in range(2, DEPTH + 1):
         rows = settle(rows)
+        if rows.isEmpty():
+            break
         parts = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1").withColumnRenamed("path", "part")
         together = rows.join(parts, F.col("path") == F.col("part"))
         small = together.where(F.col("n") <= SMALL).select("node", "tokens", "path").repartition("path").sortWithinPartitions("path")
@@ -177,7 +179,9 @@ def candidates(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = R
 
 
 def exact_links(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``node``, ``text``, ``size``, ``copies`` and ``root`` of similar texts -> exact links per block."""
+    """``node``, ``text``, ``copies`` and ``root`` of similar texts -> exact links per block.
+
+    ``whole`` is true where one block held the whole group, so that ``near`` names its component."""
 
     def sets(batches):
         for b in batches:
@@ -213,36 +217,50 @@ def exact_links(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 if same:
                     np.fill_diagonal(linked, False)
                 links.add(rows, cols, linked, both=not same)
-            yield links.table(node)
+            found = links.table(node)
+            only = pa.array([group.column("blocks")[0].as_py() == 1] * found.num_rows, pa.bool_())
+            yield pa.RecordBatch.from_arrays([*found.columns, only], names=[*found.schema.names, "whole"])
 
-    return dealt.repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(check, LINKS)
+    return dealt.repartition("pair").sortWithinPartitions("pair", "node").mapInArrow(check, LINKS + ", whole boolean")
 
 
 def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which pairs of sets have at least the Jaccard similarity ``threshold``, exactly.
 
-    Only hashes on both sides and in two sets can add to an intersection; they are counted by
+    Hashes that few sets hold add their few pairs one by one; the others are counted by
     products of 0/1 matrices, some columns at a time."""
+    shape = len(left), len(right)
     size = [np.array([len(s) for s in side]) for side in (left, right)]
     value = [np.concatenate(side) for side in (left, right)]
-    owner = [np.repeat(np.arange(len(n)), n) for n in size]
     shared = np.intersect1d(np.unique(value[0]), np.unique(value[1]))
-    common = np.zeros((len(left), len(right)), np.float32)
-    width = max(64, (1 << 22) // max(len(left), len(right)))
-    spots = []
-    for v, o in zip(value, owner):
+    common = np.zeros(shape[0] * shape[1], np.float32)
+    sides = []
+    for v, n in zip(value, size):
         at = np.minimum(np.searchsorted(shared, v), max(len(shared) - 1, 0))
-        on = shared[at] == v if len(shared) else np.zeros(len(v), bool)
-        order = np.argsort(at[on], kind="stable")
-        spots.append((at[on][order], o[on][order]))
-    for low in range(0, len(shared), width):
-        sides = []
-        for (at, o), n in zip(spots, (len(left), len(right))):
-            i, j = np.searchsorted(at, [low, low + width])
-            m = np.zeros((n, min(width, len(shared) - low)), np.float32)
-            m[o[i:j], at[i:j] - low] = 1
-            sides.append(m)
-        common += sides[0] @ sides[1].T
+        on = np.flatnonzero(shared[at] == v) if len(shared) else np.zeros(0, np.int64)
+        on = on[np.argsort(at[on], kind="stable")]
+        sides.append((at[on], np.repeat(np.arange(len(n)), n)[on], np.bincount(at[on], minlength=len(shared))))
+    (at0, own0, n0), (at1, own1, n1) = sides
+    rare = n0 * n1 <= max(shape)
+    few = np.flatnonzero(rare[at0])
+    first = np.cumsum(n1) - n1
+    for part in np.array_split(few, 1 + len(few) // 100_000):
+        times = n1[at0[part]]
+        ends = np.cumsum(times)
+        to = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[at0[part]] - ends + times, times)
+        spot, n = np.unique(np.repeat(own0[part], times) * shape[1] + own1[to], return_counts=True)
+        common[spot] += n
+    common = common.reshape(shape)
+    place = np.cumsum(~rare) - 1
+    width = 2048
+    for low in range(0, int((~rare).sum()), width):
+        blocks = []
+        for (at, own, _), rows in zip(sides, shape):
+            on = ~rare[at] & (place[at] >= low) & (place[at] < low + width)
+            m = np.zeros((rows, width), np.float32)
+            m[own[on], place[at[on]] - low] = 1
+            blocks.append(m)
+        common += blocks[0] @ blocks[1].T
     return common >= threshold * (size[0][:, None] + size[1][None, :] - common) - 1e-6
 
 

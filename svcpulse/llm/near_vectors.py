@@ -156,8 +156,11 @@ def labelled(rows: DataFrame, nodes: DataFrame, links: DataFrame, key: str) -> D
     """Each row's links and component, from those of its node.
 
     ``rows``: ``key`` and ``node`` (null: links with nothing).  ``nodes``: ``node``, ``copies`` and
-    ``least``, the smallest key of its copies."""
-    roots = components(links.select(F.col("node").alias("a"), F.col("near").alias("b")))
+    ``least``, the smallest key of its copies.  ``links``: as ``Links`` counts them; where ``whole`` is
+    true, ``near`` is the same for a whole component already."""
+    done = F.col("whole") if "whole" in links.columns else F.lit(False)
+    roots = components(links.where(~done).select(F.col("node").alias("a"), F.col("near").alias("b")))
+    roots = roots.unionAll(links.where(done).select("node", F.col("near").alias("root")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.select("node", "copies", "least").join(counts, "node", "left").join(roots, "node", "left")
     known = settle(known.select("node", "copies", "least", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")))
