@@ -17,6 +17,7 @@ rows.  A null text is an empty one: only the end id is stored.
 
 import hashlib
 import os
+import re
 import uuid
 
 import numpy as np
@@ -44,7 +45,19 @@ LEVEL = 3
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCUMENTS = 4096
 # Encoded pieces that a task keeps for reuse; beyond that it starts afresh.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 1_000_000
+# Runs of ASCII symbols between ASCII letters, digits and spaces are words of their own.
+SYMBOL_RUN = re.compile(rb"(?<![^A-Za-z0-9\s])([!-&(-/:-@\[-`{-~]+)(?![^A-Za-z0-9\s])")
+
+
+def split_pieces(text: bytes) -> list[bytes]:
+    """Stretches of a text that the tokenizer treats independently, as few different ones as possible.
+
+    Capitals are folded and symbols set apart, as the tokenizer does itself; texts that
+    may hold special tokens or combining marks are only split at spaces."""
+    if b"<|" in text or b"\xcc" in text or b"\xcd" in text:
+        return text.split()
+    return SYMBOL_RUN.sub(rb" \1 ", text.lower()).split()
 
 
 class Encoder:
@@ -63,7 +76,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         kept = self.kept
-        pieces = [t.split() for t in texts]
+        pieces = [split_pieces(t) for t in texts]
         new = list({p for doc in pieces for p in doc if p not in kept})
         if len(kept) + len(new) > KEPT_PIECES:
             kept.clear()
