@@ -27,23 +27,41 @@ LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REQUEST_FI
 # The same fields plus a column that receives the text of a line that is not
 # valid JSON, so one parse both types the fields and detects broken lines.
 _CORRUPT = "_corrupt_line"
-_PARSE_SCHEMA = T.StructType([*LINE_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
+_WRAPPED_SCHEMA = T.StructType([T.StructField("r", T.ArrayType(LINE_SCHEMA)), T.StructField(_CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     # Strict JSON: NaN and Infinity tokens make a line invalid.
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 _WHITESPACE = " \t\r\n\f"
 OUTCOMES = ["accepted", "not_json", "missing_key", "invalid_value"]
 
 
+# A JSON number, or the same as text.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Date, time and offset; a date alone names no moment.
+_MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}.*(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# Epoch milliseconds of the years 1 to 9999.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+# A boolean value of the flag, not a text that looks like one.
+_FLAG = r'(?<!\\)"is_success"\s*:\s*(true|false)'
+
+
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def _whole(text: Column) -> Column:
+    n = _number(text)
+    return F.when(n == F.floor(n), n).try_cast("int")
+
+
 def _parse_timestamp(text: Column) -> Column:
-    epoch_ms = F.timestamp_millis(text.try_cast("long"))
-    iso = text.try_cast("timestamp")
-    return F.when(text.rlike(r"^-?[0-9]+$"), epoch_ms).otherwise(
-        F.when(text.rlike(r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"), iso)
-    )
+    ms = _number(text)
+    epoch = F.when(ms.between(_FIRST_MS, _LAST_MS), F.timestamp_millis(F.when(ms.between(_FIRST_MS, _LAST_MS), ms).try_cast("long")))
+    return F.when(text.rlike(_NUMBER), epoch).when(text.rlike(_MOMENT), text.try_cast("timestamp"))
 
 
 def _field(name: str) -> Column:
@@ -53,9 +71,11 @@ def _field(name: str) -> Column:
 def parse_request_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the ten typed request columns and an ``outcome`` to every line."""
     text = F.btrim(F.col(line), F.lit(_WHITESPACE))
-    j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    is_object = text.startswith("{") & text.endswith("}") & j[_CORRUPT].isNull()
-    staged = lines.select("*", is_object.alias("_obj"), j.alias("_j"))
+    # inside an array, a second object on the line counts as one and trailing text is an error
+    wrapped = F.from_json(F.concat(F.lit('{"r":['), text, F.lit("]}")), _WRAPPED_SCHEMA, _PARSE_OPTIONS)
+    is_object = text.startswith("{") & text.endswith("}") & wrapped[_CORRUPT].isNull() & (F.size(wrapped["r"]) == 1)
+    flag = F.regexp_extract(text, _FLAG, 1)
+    staged = lines.select("*", F.coalesce(is_object, F.lit(False)).alias("_obj"), F.get(wrapped["r"], 0).alias("_j"), flag.alias("_flag"))
     typed = staged.select(
         *lines.columns,
         "_obj",
@@ -63,10 +83,10 @@ def parse_request_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         _parse_timestamp(_field("timestamp")).alias("timestamp"),
         _field("service_name").alias("service_name"),
         _field("endpoint").alias("endpoint"),
-        _field("latency_ms").try_cast("double").alias("latency_ms"),
-        _field("status_code").try_cast("int").alias("status_code"),
-        _field("is_success").try_cast("boolean").alias("is_success"),
-        _field("relevance_score").try_cast("double").alias("relevance_score"),
+        _number(_field("latency_ms")).alias("latency_ms"),
+        _whole(_field("status_code")).alias("status_code"),
+        F.when(F.col("_obj") & _field("is_success").isin("true", "false") & (F.col("_flag") != ""), _field("is_success") == "true").alias("is_success"),
+        _number(_field("relevance_score")).alias("relevance_score"),
         _field("region").alias("region"),
         _field("user_id").alias("user_id"),
     )

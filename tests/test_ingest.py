@@ -80,3 +80,27 @@ def test_landing_splits_lines(spark, tmp_path):
     assert reasons[6] == "not_json" and reasons[9] == "missing_key" and reasons[11] == "invalid_value"
     assert landed.count() + quarantine.count() == len(LINES)
     assert {r.line_id: r.line for r in quarantine.collect()}[8] == "GET /x 200 12ms"
+
+
+def test_strict_lines(spark):
+    # lines made up for the test, each with the outcome that the parsing rules give it
+    ok = '{"request_id": "a", "timestamp": %s, "latency_ms": %s, "status_code": %s, "relevance_score": 0.5, "is_success": %s}'
+    moment = '"2025-06-02T01:00:00Z"'
+    cases = [
+        (ok % (moment, "12.5", "200", "true"), "accepted", True),
+        (ok % (moment, "12.5", "200.0", '"yes"'), "accepted", None),
+        (ok % ("1.7488260005E12", '"12.5"', "200", "false"), "accepted", False),
+        (ok % (moment, '"12.5d"', "200", "true"), "invalid_value", True),
+        (ok % ('"2025-06-02"', "12.5", "200", "true"), "missing_key", True),
+        (ok % ("1748826000500000000", "12.5", "200", "true"), "missing_key", True),
+        ((ok % (moment, "12.5", "200", "true")).replace('"', "'"), "not_json", None),
+        (ok % (moment, "12.5", "200", "true") + " " + ok % (moment, "1", "200", "true"), "not_json", None),
+        (ok % (moment, "12.5", "200", "true") + ", " + ok % (moment, "1", "200", "true"), "not_json", None),
+        (ok % (moment, "12.5", "200", "true") + " tail}", "not_json", None),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "line_id long, line string")
+    got = {r["line_id"]: (r["outcome"], r["is_success"]) for r in rl.parse_request_lines(df).collect()}
+    for i, (line, outcome, flag) in enumerate(cases):
+        assert got[i][0] == outcome, line
+        if outcome != "not_json":
+            assert got[i][1] == flag, line
