@@ -1,6 +1,8 @@
 """Jobs that land tables: the report bundle, day-partitioned requests, and
 tables merged arrival day by arrival day."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from svcpulse.operators.bundle import report_bundle as _bundle
 from svcpulse.operators.bundle import write_bundle
 from svcpulse.operators.dedupe import latest_delivery
 from svcpulse.operators.joins import broadcast_if_small
-from svcpulse.plans.batches import CommitLog, arrival_days, received_by, received_on, version_path
+from svcpulse.plans.batches import CommitLog, arrival_marks, received_on, version_path
 from svcpulse.session import job_dir
 from svcpulse.sources.tables import REQUEST_COLUMNS, read_requests, read_valid_requests
 
@@ -62,28 +64,26 @@ def upsert_requests_by_arrival(spark: SparkSession, folder: str, out_dir: str |
     """Merge request rows into a table keyed by request_id, one arrival day at
     a time; a later arrival replaces the stored row.  Returns the final table.
 
-    Each batch's merge keeps the latest delivery per request_id of (stored
-    rows + the day's rows) in one partial aggregation and writes a new table
-    version; the commit log lets a stopped job resume after its last
-    committed day, and a rerun batch rewrites an identical version."""
+    Each arrival day is written once, reduced to the latest delivery per
+    request_id, and the latest of all days is picked on read, so no day
+    rewrites what others stored.  A stopped job resumes after its last
+    committed day; a day that has received more rows since is written anew."""
     base = job_dir(spark, "upsert_requests_by_arrival", folder, out_dir)
     source = read_requests(spark, folder)
     log = CommitLog(spark, base)
-    done = set(log.committed())
-    current = None
-    for day in arrival_days(source):
+    done = log.latest()
+    for day, mark in arrival_marks(source):
         key = day.isoformat()
-        if key in done:
-            current = key
+        if done.get(key, ("", 0))[0] == mark:
             continue
-        batch = received_on(source, day)
-        merged = batch if current is None else spark.read.parquet(version_path(base, current)).unionByName(batch)
-        latest_delivery(merged).write.mode("overwrite").parquet(version_path(base, key))
-        log.commit(key)
-        current = key
-    if current is None:
+        seq = max((n for _, n in done.values()), default=0) + 1
+        latest_delivery(received_on(source, day)).write.mode("overwrite").parquet(version_path(base, f"{key}-{seq}"))
+        log.commit(key, mark, seq)
+        done[key] = mark, seq
+    if not done:
         return source.limit(0)
-    return spark.read.parquet(version_path(base, current)).select(*REQUEST_COLUMNS)
+    stored = spark.read.schema(source.schema).parquet(*(version_path(base, f"{k}-{n}") for k, (_, n) in sorted(done.items())))
+    return latest_delivery(stored).select(*REQUEST_COLUMNS)
 
 
 def hourly_health_incremental(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -91,33 +91,39 @@ def hourly_health_incremental(spark: SparkSession, folder: str, out_dir: str | N
     each day, recompute only the event hours that day's valid rows touch,
     from all valid rows received so far, and upsert them.  Returns the table.
 
-    The touched hours (a set bounded by the time span) are broadcast after a
-    size check and matched null-safely, since a null timestamp is an hour of
-    its own."""
+    A day's valid rows are stored once, partitioned by event day, so the
+    recomputation reads only the event days that were touched.  The touched
+    hours (a set bounded by the time span) are broadcast after a size check
+    and matched null-safely, since a null timestamp is an hour of its own."""
     base = job_dir(spark, "hourly_health_incremental", folder, out_dir)
     source = read_requests(spark, folder).where(is_valid_request())
     log = CommitLog(spark, base)
-    done = set(log.committed())
-    current = None
-    for day in arrival_days(source):
+    done = log.latest()
+    stored = source.withColumn("event_day", utc_day("timestamp"))
+    for day, mark in arrival_marks(source):
         key = day.isoformat()
-        if key in done:
-            current = key
+        if done.get(key, ("", 0))[0] == mark:
             continue
-        touched = received_on(source, day).select(utc_hour("timestamp").alias("_h")).distinct()
-        touched = broadcast_if_small(touched)
-        so_far = health.with_hour(received_by(source, day))
+        last = max((n for _, n in done.values()), default=0)
+        seq = last + 1
+        rows_at = lambda k, n: f"{base}/rows/{k}-{n}"
+        received_on(stored, day).write.mode("overwrite").partitionBy("event_day").parquet(rows_at(key, seq))
+        done[key] = mark, seq
+        arrived = spark.read.schema(stored.schema).parquet(rows_at(key, seq))
+        days = [r["event_day"] for r in arrived.select("event_day").distinct().collect()]
+        touched = broadcast_if_small(arrived.select(utc_hour("timestamp").alias("_h")).distinct())
+        parts = [spark.read.schema(stored.schema).parquet(rows_at(k, n)) for k, (_, n) in sorted(done.items())]
+        so_far = reduce(DataFrame.unionAll, parts)
+        in_days = F.col("event_day").isin([d for d in days if d is not None])
+        so_far = health.with_hour(so_far.where(in_days | F.col("event_day").isNull() if None in days else in_days))
         affected = so_far.join(touched, so_far["hour"].eqNullSafe(touched["_h"]), "left_semi")
-        fresh = health.health_by(affected, ["hour"])
-        if current is None:
-            table = fresh
-        else:
-            prev = spark.read.parquet(version_path(base, current))
-            kept = prev.join(touched, prev["hour"].eqNullSafe(touched["_h"]), "left_anti")
-            table = kept.unionByName(fresh)
-        table.write.mode("overwrite").parquet(version_path(base, key))
-        log.commit(key)
-        current = key
-    if current is None:
+        table = health.health_by(affected, ["hour"])
+        if last:
+            prev = spark.read.parquet(version_path(base, str(last)))
+            table = prev.join(touched, prev["hour"].eqNullSafe(touched["_h"]), "left_anti").unionByName(table)
+        table.write.mode("overwrite").parquet(version_path(base, str(seq)))
+        log.commit(key, mark, seq)
+    if not done:
         return health.health_by_hour(source)
-    return spark.read.parquet(version_path(base, current)).orderBy(F.col("hour").asc_nulls_first())
+    last = max(n for _, n in done.values())
+    return spark.read.parquet(version_path(base, str(last))).orderBy(F.col("hour").asc_nulls_first())

@@ -121,3 +121,15 @@ def test_jobs_on_empty_inputs(spark, tmp_path):
         "hourly_metrics": 0,
         "region_metrics": 0,
     }
+
+
+def test_rows_added_to_a_committed_day(spark, sf0001, tmp_path):
+    source = spark.read.parquet(f"{sf0001}/requests.parquet")
+    folder = str(tmp_path / "in")
+    source.where("crc32(request_id) % 2 = 0").write.parquet(f"{folder}/requests.parquet")
+    for job in (landing.upsert_requests_by_arrival, landing.hourly_health_incremental):
+        job(spark, folder, str(tmp_path / job.__name__)).collect()
+    source.where("crc32(request_id) % 2 = 1").write.mode("append").parquet(f"{folder}/requests.parquet")
+    for job in (landing.upsert_requests_by_arrival, landing.hourly_health_incremental):
+        again = _sorted(job(spark, folder, str(tmp_path / job.__name__)))
+        assert again == _sorted(job(spark, sf0001, str(tmp_path / f"{job.__name__}_new")))
