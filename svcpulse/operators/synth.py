@@ -95,11 +95,11 @@ def label_buckets(weights: DataFrame, label: str, weight: str, buckets: int = BU
         F.sum(weight).over(Window.partitionBy()).alias("_tot"),
         F.row_number().over(w).alias("_rn"),
         F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
-        F.col(weight).alias("_w"),
     )
     bounds = cum.select(
         "_label",
-        ((F.col("_cum") - F.col("_w")) / F.col("_tot")).alias("_lo"),
+        # the previous label's upper bound, so that no draw falls between two labels
+        F.coalesce(F.lag(F.col("_cum") / F.col("_tot")).over(Window.orderBy("_label")), F.lit(0.0)).alias("_lo"),
         F.when(F.col("_rn") == F.col("_n"), F.lit(2.0)).otherwise(F.col("_cum") / F.col("_tot")).alias("_hi"),
     ).where(F.col("_hi") > F.col("_lo"))
     b_lo = F.floor(F.col("_lo") * buckets).cast("int")
