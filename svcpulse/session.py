@@ -1,31 +1,20 @@
 """Where jobs put the tables they write.
 
 Jobs that land tables write below the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``) unless the caller names an output folder.  The
-setting is read from the session.  Only a local-mode session without one gets
-a scratch folder of its own; on a cluster a missing setting is an error,
-because a machine-local folder is not visible to other executors.
+(``spark.checkpoint.dir``) unless the caller names an output folder.  Where a
+session has no such setting, they write below its warehouse folder, which every
+executor reaches too; never to a machine-local temporary folder.
 """
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    sc = spark.sparkContext
-    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "no shared folder: set spark.checkpoint.dir to a folder every executor can "
-                "reach, or pass out_dir explicitly"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="svcpulse-"))
-        d = sc.getCheckpointDir()
-    return d.rstrip("/")
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context), else the warehouse."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (d or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
