@@ -2,23 +2,18 @@
 
 The P-th percentile of a group of n values is the value at ascending rank
 r = ceil(P/100 * n), computed in decimal arithmetic so the rank is exact.
-Finding it never gathers a group's values in one place:
-
-1. Each value falls in a bin that is a monotone function of the value
-   (64 bins per power of two, mirrored for negative values).  Counts per
-   (group, bin) are aggregated map-side; their number per group is bounded
-   by the bin count, not by the rows.
-2. A running count over a group's bins finds, for every requested rank, the
-   bin holding it and the rank inside that bin.
-3. While a target interval still holds too many rows, it is cut into linear
-   sub-bins and step 2 repeats inside it (each step divides it by 4,096).
-4. Only rows in the final intervals are counted per distinct value, and a
-   running count inside each interval picks the value at the rank.
-
-Two scans of the input (plus one per refinement step, which only happens
-for intervals above a million rows) and a few small shuffles; a group
-holding a third of all rows is spread over its bins and values like any
-other.
+Finding it never gathers a group's values in one place.  Values are counted in
+cells that never decrease as the value grows, in three steps:
+
+1. coarse cells (64 per power of two) of all rows;
+2. fine cells (4,096 per coarse cell) of the rows in a wanted coarse cell;
+3. distinct values of the rows in a wanted fine cell.
+
+After each step a running count over a group's cells finds the one holding each
+wanted rank, and the rank inside it.  Rows meet the wanted cells by an equi-join
+on group and cell, so a group holding a third of all rows is spread over its
+cells.  The wanted cells number one per group and percentile; they are written
+once, counted, and broadcast if few.
 """
 
 from collections.abc import Sequence
@@ -28,133 +23,88 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from svcpulse.session import shared_dir
+from svcpulse.operators.joins import broadcast_if_small
+from svcpulse.session import settle
 
-
-_BINS_PER_OCTAVE = 64
-_OFFSET = 1_000_000
-# Linear sub-bins per refinement step, and the interval size at which the
-# final walk over distinct values takes over.
-SUB_BINS = 4096
-MAX_CANDIDATES = 1_000_000
+COARSE = 64
+FINE = 64 * 4096
 _INF = float("inf")
 
 
-def value_bin(v: Column) -> Column:
-    """A bin number that never decreases as ``v`` grows.
+def value_cell(v: Column, per_octave: int) -> Column:
+    """A cell number that never decreases as ``v`` grows, ``per_octave`` cells to a power of two.
 
-    ``log2`` is semi-monotonic (x <= y gives log2(x) <= log2(y)), and floor
-    keeps that order; infinities get bins of their own at either end."""
-    pos = F.lit(_OFFSET) + F.floor(F.log2(v) * _BINS_PER_OCTAVE)
-    neg = F.lit(-_OFFSET) - F.floor(F.log2(-v) * _BINS_PER_OCTAVE)
+    ``log2`` keeps the order of its inputs, and so does floor.  Doubles span
+    exponents -1074 to 1024, so the offset keeps both signs apart; infinities
+    get cells of their own at either end."""
+    offset = F.lit(2_000 * per_octave)
     return (
-        F.when(v == _INF, F.lit(3 * _OFFSET))
-        .when(v == -_INF, F.lit(-3 * _OFFSET))
-        .when(v > 0, pos)
-        .when(v < 0, neg)
+        F.when(v == _INF, 2 * offset)
+        .when(v == -_INF, -2 * offset)
+        .when(v > 0, offset + F.floor(F.log2(v) * per_octave))
+        .when(v < 0, -offset - F.floor(F.log2(-v) * per_octave))
         .otherwise(F.lit(0))
         .cast("long")
     )
 
 
-def _null_safe(a: str, b: str, cols: Sequence[str]) -> Column:
-    """Null-safe equality of ``cols`` between the DataFrames aliased ``a`` and ``b``."""
-    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in cols])
-
-
-def _pick_bins(hist: DataFrame, group: Sequence[str], order: str, rank: Column) -> DataFrame:
-    """Rows of ``hist`` (per group and ordered bin: _c rows, _lo, _hi) whose bin
-    holds ``rank``; adds ``_rr``, the rank inside that bin."""
-    w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("_cum", F.sum("_c").over(w))
-    hit = cum.where((F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum")))
-    return hit.withColumn("_rr", rank - (F.col("_cum") - F.col("_c")))
+def _at_rank(counts: DataFrame, group: Sequence[str], cell: str, rank: str) -> DataFrame:
+    """Of each group's ordered cells with ``_c`` rows, the one holding ``rank``, which becomes the rank inside it."""
+    w = Window.partitionBy(*group).orderBy(cell).rowsBetween(Window.unboundedPreceding, 0)
+    upto = counts.withColumn("_upto", F.sum("_c").over(w))
+    below = F.col("_upto") - F.col("_c")
+    return upto.where((below < F.col(rank)) & (F.col(rank) <= F.col("_upto"))).select(
+        *group, cell, (F.col(rank) - below).alias("_rank")
+    )
 
 
-def _inside(rows: DataFrame, targets: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Rows joined to the targets of their group whose [_lo, _hi] holds the value."""
-    cond = _null_safe("r", "t", group) & (F.col("r._v") >= F.col("t._lo")) & (F.col("r._v") <= F.col("t._hi"))
-    return rows.alias("r").join(targets.alias("t"), cond).select(
-        *[F.col(f"r.{k}").alias(k) for k in group],
-        F.col("t._i").alias("_i"),
-        F.col("t._rr").alias("_rr"),
-        F.col("t._lo").alias("_lo"),
-        F.col("t._hi").alias("_hi"),
-        F.col("r._v").alias("_v"),
+def _within(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], cell: str, finer: str) -> DataFrame:
+    """Rows in a wanted cell, counted by the next finer cell."""
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in keys]
+    on = reduce(lambda a, b: a & b, same, F.col(f"r.{cell}") == F.col(f"t.{cell}"))
+    return (
+        rows.alias("r")
+        .join(broadcast_if_small(wanted).alias("t"), on)
+        .select(*[F.col(f"r.{k}").alias(k) for k in keys], "t._i", "t._rank", f"r.{finer}")
+        .groupBy(*keys, "_i", "_rank", finer)
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
 
 
 def nearest_rank_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ps: Sequence[float],
-    names: Sequence[str],
-    max_candidates: int = MAX_CANDIDATES,
+    df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """One row per group with rows: ``keys`` and one exact percentile column
     per ``ps`` (named by ``names``).  Null and NaN values are ignored; null
-    keys form their own group.
-
-    Each requested rank is narrowed to a value interval: first a log-scale
-    bin, then, while an interval still holds more than ``max_candidates``
-    rows, one of ``SUB_BINS`` linear sub-bins of it.  The value is then found
-    by a running count over the distinct values of the interval."""
+    keys form their own group."""
     keys = list(keys)
-    group = [*keys, "_g"]  # a constant key keeps every join an equi-join
     v = F.col(value)
-    rows = df.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v")).withColumn("_g", F.lit(0))
-
-    hist = rows.groupBy(*group, value_bin(F.col("_v")).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    rows = df.where(v.isNotNull() & ~F.isnan(v)).select(
+        *keys, v.alias("_v"), value_cell(v, COARSE).alias("_coarse"), value_cell(v, FINE).alias("_fine")
     )
-    hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
-    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(Decimal(repr(p))).alias("p")) for i, p in enumerate(ps)])
-    hist = hist.select("*", F.explode(wanted).alias("_t")).select(
-        "*",
+    counts = rows.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    percentiles = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(Decimal(repr(p))).alias("p")) for i, p in enumerate(ps)])
+    counts = counts.select("*", F.explode(percentiles).alias("_t")).select(
+        *keys,
+        "_coarse",
+        "_c",
         F.col("_t.i").alias("_i"),
         F.greatest(F.ceil(F.col("_t.p") * F.col("_n").cast("decimal(38,0)")), F.lit(1)).cast("long").alias("_r"),
     )
-    targets = _pick_bins(hist, [*group, "_i"], "_b", F.col("_r")).select(*group, "_i", "_rr", "_lo", "_hi", "_c")
-
-    spark = df.sparkSession
-    while True:
-        wide = targets.where(F.col("_lo") < F.col("_hi")).agg(F.max("_c")).first()[0]
-        if wide is None or wide <= max_candidates:
-            break
-        # Refine only the wide intervals; the small target table is checkpointed
-        # so the lineage does not grow with the number of steps.
-        shared_dir(spark)
-        inside = _inside(rows, targets, group)
-        width = F.col("_hi") - F.col("_lo")
-        sub = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width * SUB_BINS), F.lit(SUB_BINS - 1)))
-        sub_hist = inside.groupBy(*group, "_i", "_rr", F.coalesce(sub, F.lit(0)).cast("long").alias("_s")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-        )
-        targets = (
-            _pick_bins(sub_hist.withColumnRenamed("_rr", "_rank"), [*group, "_i"], "_s", F.col("_rank"))
-            .select(*group, "_i", "_rr", "_lo", "_hi", "_c")
-            .checkpoint(eager=True)
-        )
-
-    per_value = _inside(rows, targets, group).groupBy(*group, "_i", "_rr", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    within = Window.partitionBy(*group, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    walked = per_value.withColumn("_cv", F.sum("_vc").over(within))
-    picked = walked.where((F.col("_cv") >= F.col("_rr")) & (F.col("_cv") - F.col("_vc") < F.col("_rr")))
-    return picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]
-    )
+    group = [*keys, "_i"]
+    coarse = settle(_at_rank(counts, group, "_coarse", "_r"))
+    fine = settle(_at_rank(_within(rows, coarse, keys, "_coarse", "_fine"), group, "_fine", "_rank"))
+    found = _at_rank(_within(rows, fine, keys, "_fine", "_v"), group, "_v", "_rank")
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)])
 
 
 def attach(stats: DataFrame, pcts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join per-group percentiles onto per-group statistics, null-safe on keys.
+    """Per-group statistics with the percentiles of the same group.
 
-    Without keys both sides have at most one row; a constant key makes the
-    join an equi-join of two single rows."""
+    Both have one row per group at most, so stacking them and keeping each
+    column's only value joins them, null keys and no keys included."""
     keys = list(keys)
-    if not keys:
-        s, p = stats.withColumn("_one", F.lit(1)), pcts.withColumn("_one", F.lit(1))
-        return s.join(p, on="_one", how="left").drop("_one")
-    cols = [F.col(f"s.{c}").alias(c) for c in stats.columns]
-    cols += [F.col(f"p.{c}").alias(c) for c in pcts.columns if c not in keys]
-    return stats.alias("s").join(pcts.alias("p"), _null_safe("s", "p", keys), "left").select(*cols)
+    stacked = stats.unionByName(pcts, allowMissingColumns=True)
+    values = [c for c in stacked.columns if c not in keys]
+    return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])

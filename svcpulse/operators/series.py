@@ -87,10 +87,12 @@ def failure_rollup(df: DataFrame, levels: tuple[str, ...] = ("region", "service_
     """Failure counts rolled up over ``levels`` (grand total, then each prefix).
 
     ``level`` is how many of the keys are grouped (0 = grand total); a null in
-    a grouped key is a real value, told apart from a rolled-up one by level."""
-    g = df.rollup(*levels).agg(
-        rows().alias("total_requests"),
-        failures().alias("failed_requests"),
+    a grouped key is a real value, told apart from a rolled-up one by level.
+    Rows are counted once at the finest level; only those counts are rolled up."""
+    finest = df.groupBy(*levels).agg(rows().alias("_n"), failures().alias("_f"))
+    g = finest.rollup(*levels).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("total_requests"),
+        F.coalesce(F.sum("_f"), F.lit(0)).alias("failed_requests"),
         F.grouping_id().alias("_gid"),
     )
     level = F.lit(len(levels)) - F.bit_count(F.col("_gid"))

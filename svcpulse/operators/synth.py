@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from svcpulse.functions import beta_sampler, draws
 from svcpulse.functions.flags import success_from_status
+from svcpulse.operators.fit import category_counts
 from svcpulse.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast, row_counts
 
 BUCKETS = 1024
@@ -243,30 +244,21 @@ def fidelity(
     service_profiles: DataFrame,
     status_weights: DataFrame,
     region_weights: DataFrame,
-    max_labels: int = 100_000,
 ) -> DataFrame:
     """Observed against expected category shares per run, with a z score.
 
-    Every listed label appears for every run: the (small) list of expected
-    labels is attached to each run as one array through a scalar subquery
-    and exploded, then the observed counts are joined on equal keys."""
+    Every listed label appears for every run: each run is repeated once per
+    hash bucket, and the labels of a bucket join it there.  The generated rows
+    are counted once for all attributes."""
     expected = (
         weight_shares(service_profiles, "service_name", "service_name", "traffic_weight")
         .unionByName(weight_shares(status_weights, "status_code", "status_code", "weight"))
         .unionByName(weight_shares(region_weights, "region", "region", "weight"))
     )
-    if expected.limit(max_labels + 1).count() > max_labels:
-        raise ValueError(f"more than {max_labels} labels in the weight tables")
-    labels = expected.select(F.collect_list(F.struct("attribute", "label", "expected_share"))).scalar()
-    grid = runs.select("run_id", F.col("num_records").cast("long").alias("n"), F.explode(labels).alias("_e")).select(
-        "run_id", "n", "_e.attribute", "_e.label", "_e.expected_share"
-    )
-    observed = None
-    for attr in ("service_name", "status_code", "region"):
-        part = synthetic.groupBy("run_id", F.col(attr).cast("string").alias("label")).agg(
-            F.count(F.lit(1)).alias("_k")
-        ).withColumn("attribute", F.lit(attr))
-        observed = part if observed is None else observed.unionByName(part)
+    labels = expected.withColumn("_b", F.pmod(F.xxhash64("attribute", "label"), F.lit(BUCKETS)))
+    slots = runs.select("run_id", F.col("num_records").cast("long").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))).cast("long").alias("_b"))
+    grid = slots.join(labels, on="_b").drop("_b")
+    observed = category_counts(synthetic, ["service_name", "status_code", "region"], ["run_id"]).withColumnRenamed("rows", "_k")
     joined = grid.join(observed, on=["run_id", "attribute", "label"], how="left")
     obs = F.coalesce(F.col("_k"), F.lit(0)).cast("double") / F.col("n")
     e = F.col("expected_share")

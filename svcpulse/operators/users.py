@@ -1,12 +1,10 @@
 """Caller and tail-latency reports."""
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from svcpulse.functions.rounding import pct
 from svcpulse.operators.health import failures, order_keys, rows
-from svcpulse.session import shared_dir
 
 
 def distinct_users(df: DataFrame, keys=("service_name",)) -> DataFrame:
@@ -65,34 +63,12 @@ def top_users(df: DataFrame, n: int = 20) -> DataFrame:
 def slowest_requests(df: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` request ids with the largest latency, each counted once.
 
-    Exact without a shuffle of the whole table: take the top ``k`` rows by
-    (latency desc, request_id asc), a per-task top-k merged on one task.  If
-    they hold at least ``n`` distinct ids, those ids precede every other id
-    in the final order, so the answer is the top ``n`` of them; otherwise
-    ``k`` is doubled (or, once ``k`` covers the input, the input is used)."""
+    Each task folds its rows of a request into the slowest one before the
+    shuffle; the top ``n`` are then taken per task and merged.  Of rows tied on
+    latency the largest (service, endpoint, time) stays, non-null first."""
     order = [F.col("latency_ms").desc(), F.col("request_id").asc()]
-    shared_dir(df.sparkSession)
-    k = 4 * n
-    while True:
-        # The k candidate rows are checkpointed (to the shared folder), so the
-        # completeness check and the result read them instead of rescanning.
-        cand = df.orderBy(*order).limit(k).checkpoint(eager=True)
-        # Among rows with the top latency, the struct maximum picks one
-        # deterministically (larger non-null values first).
-        per_id = cand.groupBy("request_id").agg(
-            F.max(F.struct("latency_ms", "service_name", "endpoint", "timestamp")).alias("_r")
-        )
-        stats = cand.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("request_id").alias("ids")).first()
-        if stats["ids"] >= n or stats["rows"] < k:
-            break
-        k *= 2
-    return per_id.select(
-        "request_id",
-        F.col("_r.latency_ms").alias("latency_ms"),
-        F.col("_r.service_name").alias("service_name"),
-        F.col("_r.endpoint").alias("endpoint"),
-        F.col("_r.timestamp").alias("timestamp"),
-    ).orderBy(*order).limit(n)
+    slowest = F.max(F.struct("latency_ms", "service_name", "endpoint", "timestamp")).alias("_r")
+    return df.groupBy("request_id").agg(slowest).select("request_id", "_r.*").orderBy(*order).limit(n)
 
 
 def latency_histogram(df: DataFrame, keys=("service_name",)) -> DataFrame:
@@ -119,8 +95,6 @@ def latency_histogram(df: DataFrame, keys=("service_name",)) -> DataFrame:
     return out.orderBy(*order_keys(keys), "bucket_lower_ms")
 
 
-
-
 def merge_histograms(*histograms: DataFrame, keys=("service_name",)) -> DataFrame:
     """Sum latency histograms (of different tables or periods) bucket by bucket.
 

@@ -6,6 +6,8 @@ uses.  Reference SQL for DuckDB sits beside each job whose result SQL can state
 exactly; approximate-percentile reports are tested against rank bounds instead.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,24 +277,23 @@ def report_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """One row checking that the grouped reports' totals agree.
 
     The report totals are stacked as (name, value) rows and pivoted by one
-    global aggregate, so no join is needed."""
+    global aggregate, so no join is needed; each report is read once."""
     v = _valid(spark, folder)
+    none = F.lit(None).cast("long")
+    service, endpoint = health.failure_by(v, ["service_name"]), health.failure_by(v, ["service_name", "endpoint"])
     parts = [
-        health.latency_overall(v).select(F.lit("overall_total").alias("k"), F.col("total_records").alias("x")),
-        health.failure_by(v, ["service_name"]).select(F.lit("service_total").alias("k"), F.col("total_requests").alias("x")),
-        health.failure_by(v, ["service_name", "endpoint"]).select(F.lit("endpoint_total").alias("k"), F.col("total_requests").alias("x")),
-        health.health_by_hour(v).select(F.lit("hour_total").alias("k"), F.col("request_count").alias("x")),
-        health.health_by_region(v).select(F.lit("region_total").alias("k"), F.col("request_count").alias("x")),
-        health.failure_by(v, ["service_name"]).select(F.lit("service_failures").alias("k"), F.col("failed_requests").alias("x")),
-        health.failure_by(v, ["service_name", "endpoint"]).select(F.lit("endpoint_failures").alias("k"), F.col("failed_requests").alias("x")),
+        health.latency_overall(v).select(F.lit("overall").alias("k"), F.col("total_records").alias("total"), none.alias("failures")),
+        service.select(F.lit("service"), "total_requests", "failed_requests"),
+        endpoint.select(F.lit("endpoint"), "total_requests", "failed_requests"),
+        health.health_by_hour(v).select(F.lit("hour"), "request_count", none),
+        health.health_by_region(v).select(F.lit("region"), "request_count", none),
     ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    stacked = reduce(DataFrame.unionAll, parts)
     names = ["overall_total", "service_total", "endpoint_total", "hour_total", "region_total",
              "service_failures", "endpoint_failures"]
+    cells = [(n, *n.split("_")) for n in names]
     out = stacked.agg(
-        *[F.coalesce(F.sum(F.when(F.col("k") == n, F.col("x"))), F.lit(0)).cast("long").alias(n) for n in names]
+        *[F.coalesce(F.sum(F.when(F.col("k") == k, F.col(x))), F.lit(0)).cast("long").alias(n) for n, k, x in cells]
     )
     totals = [F.col(n) for n in names[:5]]
     same = totals[0] == totals[1]

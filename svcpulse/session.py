@@ -7,8 +7,9 @@ executor reaches too; never to a machine-local temporary folder.
 """
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +29,12 @@ def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = No
         return out_dir.rstrip("/")
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/svcpulse/{job}/{tag}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and go on from the written table.
+
+    The copy survives lost executors, and nothing before it is computed again."""
+    path = f"{shared_dir(df.sparkSession)}/svcpulse/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -66,10 +66,7 @@ def test_nearest_rank_selection_brute_force(spark):
     ps = [0.01, 0.07, 0.5, 0.95, 0.99, 1.0]
     names = [f"q{i}" for i in range(len(ps))]
     got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], "v", ps, names).collect()}
-    # The same with refinement forced on every interval wider than 10 rows.
-    refined = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], "v", ps, names, max_candidates=10).collect()}
     assert set(got) == set(sizes)
-    assert got == refined
     for g in sizes:
         vals = np.sort([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
         n = len(vals)
@@ -85,6 +82,5 @@ def test_nearest_rank_without_keys_and_with_infinities(spark):
 
     vals = [float("-inf"), -3.0, 0.0, 0.0, 1e-300, 2.5, 7.0, float("inf"), float("inf")]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    for cap in (1_000_000, 2):
-        r = nearest_rank_percentiles(df, [], "v", [0.1, 0.5, 0.9, 1.0], ["a", "b", "c", "d"], max_candidates=cap).first()
-        assert (r.a, r.b, r.c, r.d) == (float("-inf"), 1e-300, float("inf"), float("inf"))
+    r = nearest_rank_percentiles(df, [], "v", [0.1, 0.5, 0.9, 1.0], ["a", "b", "c", "d"]).first()
+    assert (r.a, r.b, r.c, r.d) == (float("-inf"), 1e-300, float("inf"), float("inf"))

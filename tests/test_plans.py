@@ -5,7 +5,7 @@ import os
 import re
 from contextlib import redirect_stdout
 
-from svcpulse.plans import reports, synthesis
+from svcpulse.plans import fits, reports, synthesis
 
 
 def _plan(df) -> str:
@@ -41,3 +41,17 @@ def test_synthesis_moves_no_data_rows(spark):
     assert "RoundRobinPartitioning" in plan
     assert "hashpartitioning" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_exact_percentiles_join_on_equal_keys(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for job in (reports.latency_overall_exact, reports.latency_by_service_exact, synthesis.synthetic_health_by_region):
+        plan = _plan(job(spark, folder))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_each_input_is_scanned_as_often_as_needed(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    scans = lambda df: len(re.findall(r"^\(\d+\) Scan parquet", _plan(df), re.M))
+    assert scans(fits.fit_traffic_weights(spark, folder)) == 1
+    assert scans(reports.report_totals_reconciliation(spark, folder)) <= 5

@@ -2,14 +2,14 @@
 
 import math
 
-from fixtures import EIGHT, at, requests_df
+from fixtures import TRAFFIC, at, requests_df
 from pyspark.sql import functions as F
 
 from svcpulse.operators import quality
 
 
 def test_validity_boundaries(spark):
-    base = list(EIGHT[0])
+    base = list(TRAFFIC[0])
 
     def row(i, lat, rel, status):
         r = list(base)
@@ -50,7 +50,7 @@ def test_success_flag_boundaries(spark):
 
 
 def test_hour_bucket_law(spark):
-    df = requests_df(spark, EIGHT).withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 59 MINUTES 59.5 SECONDS"))
+    df = requests_df(spark, TRAFFIC).where("timestamp IS NOT NULL").withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 59 MINUTES 59.5 SECONDS"))
     for r in quality.with_hour_bucket(df).collect():
         assert r.hour <= r.timestamp
         assert (r.timestamp - r.hour).total_seconds() < 3600
@@ -58,26 +58,26 @@ def test_hour_bucket_law(spark):
 
 
 def test_audit_counts_odd_rows(spark):
-    data = list(EIGHT) + [
+    data = list(TRAFFIC) + [
         ("x1", at(3), None, None, None, None, None, 1.5, "r", "u"),
-        ("x2", at(3), "svc-a", "/api", -1.0, 999, True, math.nan, "r", "u"),
-        ("x3", at(3), "svc-a ", "/api", 1.0, 200, False, 0.5, "r", "u"),
+        ("x2", at(3), "maps", "/tiles", -1.0, 999, True, math.nan, "r", "u"),
+        ("x3", at(3), "maps ", "/tiles", 1.0, 200, False, 0.5, "r", "u"),
     ]
     df = requests_df(spark, data)
-    known = spark.createDataFrame([(c,) for c in (200, 404, 500, 502)], "status_code int")
+    known = spark.createDataFrame([(c,) for c in (200, 201, 404, 429, 503)], "status_code int")
     r = quality.audit(df, known).collect()[0].asDict()
     assert r == {
-        "total_rows": 11,
-        "null_service_name": 1,
-        "null_endpoint": 1,
+        "total_rows": 10,
+        "null_service_name": 2,
+        "null_endpoint": 2,
         "null_latency": 1,
         "null_status": 1,
-        "null_success": 1,
+        "null_success": 2,
         "bad_latency": 1,
         "bad_relevance": 2,
         "unknown_status": 1,
         "flag_mismatch": 2,
-        "distinct_services": 3,
+        "distinct_services": 4,
     }
     empty = quality.audit(df.limit(0), known).collect()
     assert len(empty) == 1 and empty[0].total_rows == 0 and empty[0].distinct_services == 0

@@ -1,9 +1,9 @@
-"""Every cell of the health reports on the eight-row table, plus edge cases."""
+"""Every cell of the health reports on the table of invented requests, plus edge cases."""
 
 import datetime as dt
 
 import pytest
-from fixtures import EIGHT, at, requests_df
+from fixtures import TRAFFIC, at, requests_df
 
 from svcpulse.operators import health
 from svcpulse.operators.bundle import REPORT_NAMES, report_bundle
@@ -18,120 +18,132 @@ def naive(t: dt.datetime) -> dt.datetime:
 
 
 @pytest.fixture(scope="module")
-def eight(spark):
-    return requests_df(spark, EIGHT)
+def traffic(spark):
+    return requests_df(spark, TRAFFIC)
 
 
-def test_latency_overall(eight):
-    assert rows(health.latency_overall(eight)) == [(8, 70.63, 30.0, 200.0, 200.0, 5.0, 200.0)]
-    assert rows(health.latency_overall(eight, exact=True)) == [(8, 70.63, 30.0, 200.0, 200.0, 5.0, 200.0)]
+def test_latency_overall(traffic):
+    want = [(7, 22.36, 12.25, 80.0, 80.0, 1.5, 80.0)]
+    assert rows(health.latency_overall(traffic)) == want
+    assert rows(health.latency_overall(traffic, exact=True)) == want
 
 
-def test_latency_by_service(eight):
-    assert rows(health.latency_by(eight, ["service_name"])) == [
-        ("svc-a", 4, 16.25, 10.0, 30.0, 30.0),
-        ("svc-b", 4, 125.0, 100.0, 200.0, 200.0),
+def test_latency_by_service(traffic):
+    want = [
+        (None, 1, 40.0, 40.0, 40.0, 40.0),
+        ("billing", 3, 34.84, 12.26, 80.0, 80.0),
+        ("billing ", 1, 7.5, 7.5, 7.5, 7.5),
+        ("maps", 2, 2.25, 1.5, 3.0, 3.0),
     ]
+    assert rows(health.latency_by(traffic, ["service_name"])) == want
+    assert rows(health.latency_by(traffic, ["service_name"], exact=True)) == want
 
 
-def test_failure_by_service_worst_first(eight):
-    assert rows(health.failure_by(eight, ["service_name"], worst_first=True)) == [
-        ("svc-b", 4, 2, 50.0),
-        ("svc-a", 4, 1, 25.0),
+def test_failure_by_service_worst_first(traffic):
+    assert rows(health.failure_by(traffic, ["service_name"], worst_first=True)) == [
+        ("billing ", 1, 1, 100.0),
+        ("maps", 2, 1, 50.0),
+        ("billing", 3, 1, 33.33),
+        (None, 1, 0, 0.0),
     ]
 
 
-def test_failure_by_endpoint(eight):
-    assert rows(health.failure_by(eight, ["service_name", "endpoint"])) == [
-        ("svc-a", "/api", 3, 1, 33.33),
-        ("svc-a", "/health", 1, 0, 0.0),
-        ("svc-b", "/data", 3, 1, 33.33),
-        ("svc-b", "/status", 1, 1, 100.0),
+def test_failure_by_endpoint(traffic):
+    assert rows(health.failure_by(traffic, ["service_name", "endpoint"])) == [
+        (None, "/invoices", 1, 0, 0.0),
+        ("billing", "/invoices", 2, 0, 0.0),
+        ("billing", "/refunds", 1, 1, 100.0),
+        ("billing ", "/invoices", 1, 1, 100.0),
+        ("maps", None, 1, 1, 100.0),
+        ("maps", "/tiles", 1, 0, 0.0),
     ]
 
 
-def test_relevance_by_service(eight):
-    assert rows(health.relevance_by(eight, ["service_name"])) == [
-        ("svc-a", 0.675, 0.6, 0.2217, 0.4, 0.9),
-        ("svc-b", 0.425, 0.3, 0.2217, 0.2, 0.7),
+def test_relevance_by_service(traffic):
+    assert rows(health.relevance_by(traffic, ["service_name"])) == [
+        (None, 0.0, 0.0, None, 0.0, 0.0),
+        ("billing", 0.5, 0.5, 0.25, 0.25, 0.75),
+        ("billing ", 1.0, 1.0, None, 1.0, 1.0),
+        ("maps", 0.25, 0.125, 0.1768, 0.125, 0.375),
     ]
 
 
-def test_health_by_hour(eight):
-    got = rows(health.health_by_hour(eight))
-    assert [naive(r[0]) if r[0].tzinfo else r[0] for r in got] == [
-        dt.datetime(2024, 1, 1, h) for h in range(3)
+def test_health_by_hour(traffic):
+    got = rows(health.health_by_hour(traffic))
+    assert [r[0] and naive(r[0]) if r[0] is None or r[0].tzinfo else r[0] for r in got] == [
+        None,
+        *[dt.datetime(2025, 6, 3, h) for h in (5, 6, 7)],
     ]
     assert [r[1:] for r in got] == [
-        (3, 20.0, 30.0, 33.33, 0.6),
-        (3, 101.67, 200.0, 33.33, 0.6333),
-        (2, 100.0, 150.0, 50.0, 0.35),
+        (1, 1.5, 1.5, 100.0, 0.125),
+        (1, 12.25, 12.25, 0.0, 0.5),
+        (3, 33.25, 80.0, 66.67, 0.6667),
+        (2, 21.5, 40.0, 0.0, 0.1875),
     ]
 
 
-def test_health_by_region(eight):
-    assert rows(health.health_by_region(eight)) == [
-        ("ap-south-1", 1, 50.0, 50.0, 50.0, 100.0),
-        ("eu-west-1", 2, 175.0, 200.0, 200.0, 50.0),
-        ("us-east-1", 3, 20.0, 30.0, 30.0, 33.33),
-        ("us-west-2", 2, 52.5, 100.0, 100.0, 0.0),
+def test_health_by_region(traffic):
+    want = [
+        (None, 1, 40.0, 40.0, 40.0, 0.0),
+        ("north", 3, 10.67, 12.26, 12.26, 33.33),
+        ("south", 3, 28.17, 80.0, 80.0, 66.67),
     ]
+    assert rows(health.health_by_region(traffic)) == want
+    assert rows(health.health_by_region(traffic, exact=True)) == want
 
 
-def test_status_classes_by_service(eight):
-    assert rows(health.status_classes_by(eight, ["service_name"])) == [
-        ("svc-a", 4, 0, 1, 0.0, 25.0),
-        ("svc-b", 4, 1, 1, 25.0, 25.0),
+def test_status_classes_by_service(traffic):
+    assert rows(health.status_classes_by(traffic, ["service_name"])) == [
+        (None, 1, 0, 0, 0.0, 0.0),
+        ("billing", 3, 0, 1, 0.0, 33.33),
+        ("billing ", 1, 1, 0, 100.0, 0.0),
+        ("maps", 2, 1, 0, 50.0, 0.0),
     ]
 
 
-def test_latency_by_region(eight):
-    assert rows(health.latency_by(eight, ["region"])) == [
-        ("ap-south-1", 1, 50.0, 50.0, 50.0, 50.0),
-        ("eu-west-1", 2, 175.0, 150.0, 200.0, 200.0),
-        ("us-east-1", 3, 20.0, 20.0, 30.0, 30.0),
-        ("us-west-2", 2, 52.5, 5.0, 100.0, 100.0),
+def test_latency_by_region(traffic):
+    assert rows(health.latency_by(traffic, ["region"])) == [
+        (None, 1, 40.0, 40.0, 40.0, 40.0),
+        ("north", 3, 10.67, 12.25, 12.26, 12.26),
+        ("south", 3, 28.17, 3.0, 80.0, 80.0),
     ]
 
 
-def test_bundle_has_seven_reports(eight):
-    b = report_bundle(eight)
+def test_bundle_has_seven_reports(traffic):
+    b = report_bundle(traffic)
     assert list(b) == REPORT_NAMES
-    assert [b[n].count() for n in REPORT_NAMES] == [1, 2, 2, 4, 2, 3, 4]
+    assert [b[n].count() for n in REPORT_NAMES] == [1, 4, 4, 6, 4, 4, 3]
 
 
 def _two(spark, svc, a, b):
-    return requests_df(
-        spark,
-        [
-            ("r1", at(0), svc, "/api", a[0], a[1], a[2], a[3], "us-east-1", "u1"),
-            ("r2", at(0), svc, "/api", b[0], b[1], b[2], b[3], "us-east-1", "u2"),
-        ],
-    )
+    """Two requests of one service, each given as (latency, status, success, relevance)."""
+    return requests_df(spark, [(f"t{i}", at(9), svc, "/x", *given, "east", f"u{i}") for i, given in enumerate((a, b))])
 
 
-def test_all_success_and_all_failure(spark):
-    ok = _two(spark, "svc-a", (10.0, 200, True, 0.9), (20.0, 200, True, 0.8))
-    bad = _two(spark, "svc-x", (500.0, 500, False, 0.1), (600.0, 503, False, 0.0))
-    assert rows(health.failure_by(ok, ["service_name"])) == [("svc-a", 2, 0, 0.0)]
-    assert rows(health.failure_by(bad, ["service_name"])) == [("svc-x", 2, 2, 100.0)]
+def test_rate_at_both_ends(spark):
+    redirects = _two(spark, "links", (3.5, 204, True, 0.3), (4.5, 302, True, 0.1))
+    refusals = _two(spark, "gate", (0.5, 418, False, 0.6), (61.0, 599, False, 0.9))
+    assert rows(health.failure_by(redirects.unionByName(refusals), ["service_name"], worst_first=True)) == [
+        ("gate", 2, 2, 100.0),
+        ("links", 2, 0, 0.0),
+    ]
 
 
-def test_empty_input(spark, eight):
-    empty = eight.limit(0)
+def test_empty_input(spark, traffic):
+    empty = traffic.limit(0)
     assert rows(health.latency_overall(empty)) == [(0, None, None, None, None, None, None)]
     assert rows(health.latency_by(empty, ["service_name"])) == []
     assert rows(health.health_by_hour(empty)) == []
 
 
 def test_null_flag_is_not_a_failure(spark):
-    df = _two(spark, "svc-a", (10.0, 500, False, 0.5), (10.0, 200, None, 0.5))
-    assert rows(health.failure_by(df, ["service_name"])) == [("svc-a", 2, 1, 50.0)]
+    df = _two(spark, "links", (10.0, 500, False, 0.5), (10.0, 200, None, 0.5))
+    assert rows(health.failure_by(df, ["service_name"])) == [("links", 2, 1, 50.0)]
 
 
 def test_null_measure_is_skipped_by_the_mean(spark):
-    df = _two(spark, "svc-a", (10.0, 200, True, 0.5), (None, 200, True, 0.5))
-    assert rows(health.latency_by(df, ["service_name"]))[0][:3] == ("svc-a", 2, 10.0)
+    df = _two(spark, "links", (10.0, 200, True, 0.5), (None, 200, True, 0.5))
+    assert rows(health.latency_by(df, ["service_name"]))[0][:3] == ("links", 2, 10.0)
 
 
 def test_null_key_sorts_first_and_ties_sort_by_name(spark):
@@ -148,7 +160,7 @@ def test_null_key_sorts_first_and_ties_sort_by_name(spark):
 
 
 def test_one_row_group_has_null_stddev(spark):
-    df = requests_df(spark, [EIGHT[0]])
+    df = requests_df(spark, [TRAFFIC[0]])
     assert rows(health.relevance_by(df, ["service_name"]))[0][3] is None
 
 
@@ -164,27 +176,29 @@ def test_mean_tie_is_half_up(spark):
     assert r[2] == 10.01 and r[5] == 0.0001
 
 
-def test_bundle_with_shared_input(eight):
+def test_bundle_with_shared_input(traffic):
     from svcpulse.operators.bundle import shared_input
 
-    with shared_input(eight, persist=True, partition_by=["service_name"], partitions=3) as df:
+    with shared_input(traffic, persist=True, partition_by=["service_name"], partitions=3) as df:
         b = report_bundle(df)
         assert [tuple(r) for r in b["failure_rates_by_service"].collect()] == [
-            ("svc-b", 4, 2, 50.0),
-            ("svc-a", 4, 1, 25.0),
+            ("billing ", 1, 1, 100.0),
+            ("maps", 2, 1, 50.0),
+            ("billing", 3, 1, 33.33),
+            (None, 1, 0, 0.0),
         ]
     assert not df.is_cached
 
 
-def test_summarize_matches_presets(eight):
+def test_summarize_matches_presets(traffic):
     from svcpulse.operators.health import MEASURES, summarize
 
-    got = summarize(eight, ["service_name", "endpoint"], ["request_count", "failed_requests", "failure_rate_pct"])
-    assert rows(got) == rows(health.failure_by(eight, ["service_name", "endpoint"]))
-    reg = summarize(eight, ["region"], ["request_count", "mean_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms"])
-    assert rows(reg) == rows(health.latency_by(eight, ["region"]))
-    one = summarize(eight, [], ["request_count", "median_relevance", "distinct_users", "client_errors", "server_error_pct"])
-    assert rows(one) == [(8, 0.5, 8, 1, 25.0)]
+    got = summarize(traffic, ["service_name", "endpoint"], ["request_count", "failed_requests", "failure_rate_pct"])
+    assert rows(got) == rows(health.failure_by(traffic, ["service_name", "endpoint"]))
+    reg = summarize(traffic, ["region"], ["request_count", "mean_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms"])
+    assert rows(reg) == rows(health.latency_by(traffic, ["region"]))
+    one = summarize(traffic, [], ["request_count", "median_relevance", "distinct_users", "client_errors", "server_error_pct"])
+    assert rows(one) == [(7, 0.375, 4, 2, 14.29)]
     assert "p99_latency_ms" in MEASURES
     with pytest.raises(ValueError):
-        summarize(eight, [], ["nonsense"])
+        summarize(traffic, [], ["nonsense"])
