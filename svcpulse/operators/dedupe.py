@@ -11,6 +11,8 @@ columns, which picks one row deterministically (ties on ``received_at`` are
 broken by the other columns), so reruns give the same row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,10 @@ def _others(key: str, order: str) -> list[str]:
     return [c for c in REQUEST_COLUMNS if c not in (key, order)]
 
 
-def first_delivery(df: DataFrame, key: str = "request_id", order: str = "received_at") -> DataFrame:
-    """One row per ``key``: a row with the earliest ``order`` value, unchanged."""
+def first_delivery(df: DataFrame, key: str = "request_id", order: str = "received_at", ties: Sequence[str] = ()) -> DataFrame:
+    """One row per ``key``: a row with the earliest ``order`` value (then the smallest ``ties``), unchanged."""
     others = _others(key, order)
-    picked = df.groupBy(key).agg(F.min(F.struct(order, *others)).alias("_r"))
+    picked = df.groupBy(key).agg(F.min(F.struct(order, *ties, *others)).alias("_r"))
     return picked.select(*[F.col(key) if c == key else F.col(f"_r.{c}") for c in REQUEST_COLUMNS])
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from svcpulse.functions.rounding import pct
+from svcpulse.functions.rounding import exact_mean, pct
 from svcpulse.functions.timebuckets import utc_hour
 from svcpulse.operators.health import failures, rows
 
@@ -104,3 +104,43 @@ def failure_rollup(df: DataFrame, levels: tuple[str, ...] = ("region", "service_
         pct(F.col("failed_requests"), F.col("total_requests")).alias("failure_rate_pct"),
     )
     return out.orderBy("level", *[F.col(k).asc_nulls_first() for k in levels])
+
+
+def week_over_week(df: DataFrame, start: dt.datetime, key: str = "service_name") -> DataFrame:
+    """Traffic, failure rate and mean latency of every ``key`` and hour of the week
+    from ``start``, beside those of the same hour one week earlier.
+
+    Rows of the earlier week are counted under the hour a week later, so one
+    aggregation gives both sides.  A key's hours, 168 at most, are then gathered
+    into a map and read out for every hour of the week."""
+    week = dt.timedelta(days=7)
+    ts = F.col("timestamp")
+    latest = ts >= _ts(start)
+    shifted = F.timestamp_micros(F.unix_micros(ts) + F.lit(int(week.total_seconds()) * 1_000_000))
+
+    def measures(side: F.Column, prefix: str) -> list[F.Column]:
+        return [
+            F.count_if(side).alias(f"{prefix}request_count"),
+            pct(F.count_if(side & ~F.col("is_success")), F.count_if(side)).alias(f"{prefix}failure_rate_pct"),
+            exact_mean(F.when(side, F.col("latency_ms")), 2).alias(f"{prefix}mean_latency_ms"),
+        ]
+
+    both = [*measures(F.col("_latest"), ""), *measures(~F.col("_latest"), "prior_")]
+    hourly = (
+        df.where(_in_span(start - week, start + week))
+        .select(key, "is_success", "latency_ms", latest.alias("_latest"), utc_hour(F.when(latest, ts).otherwise(shifted)).alias("hour"))
+        .groupBy(key, "hour")
+        .agg(*both)
+    )
+    values = F.struct(*[c for c in hourly.columns if c not in (key, "hour")])
+    by_hour = hourly.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("hour", values))).alias("_m"))
+    dense = by_hour.select(key, "_m", F.explode(_hours(start, start + week)).alias("hour"))
+    dense = dense.select(key, "hour", F.try_element_at("_m", F.col("hour")).alias("_v"))
+    columns = []
+    for name in ("request_count", "failure_rate_pct", "mean_latency_ms"):
+        now, prior = F.col(f"_v.{name}"), F.col(f"_v.prior_{name}")
+        if name == "request_count":
+            now, prior = F.coalesce(now, F.lit(0)), F.coalesce(prior, F.lit(0))
+        change = now - prior if name == "request_count" else F.round(now - prior, 2)
+        columns += [now.alias(name), prior.alias(f"prior_{name}"), change.alias(f"change_{name}")]
+    return dense.select(key, "hour", *columns).orderBy(F.col(key).asc_nulls_first(), "hour")

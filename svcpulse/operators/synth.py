@@ -18,13 +18,18 @@ keeps exactly one.  The bucket table has about ``BUCKETS`` + labels rows and
 is broadcast after a size check.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from svcpulse.functions import beta_sampler, draws
 from svcpulse.functions.flags import success_from_status
-from svcpulse.operators.fit import category_counts
+from svcpulse.operators import default_traffic
+from svcpulse.operators.fit import category_counts, latency_profiles, relevance_beta
 from svcpulse.operators.joins import MAX_BROADCAST_ROWS, maybe_broadcast, row_counts
+from svcpulse.session import settle
 
 BUCKETS = 1024
 # Ids are expanded in chunks of at most CHUNK_ROWS and at least MIN_CHUNK_ROWS;
@@ -84,28 +89,31 @@ def _u(tag: str) -> Column:
     return draws.uniform(F.col("seed"), tag, *_keys())
 
 
-def label_buckets(weights: DataFrame, label: str, weight: str, buckets: int = BUCKETS) -> DataFrame:
-    """(bucket, label, lo, hi) rows covering [0, 1) by normalised cumulative weight.
+def label_buckets(weights: DataFrame, label: str, weight: str, buckets: int = BUCKETS, within: Sequence[str] = ()) -> DataFrame:
+    """(bucket, label, lo, hi) rows covering [0, 1) by normalised cumulative weight,
+    once per combination of the columns ``within``.
 
     The weight table is small (a lookup table); its cumulative sum is a window
-    over the whole table, ordered by label."""
-    w = Window.orderBy(label)
+    ordered by label."""
+    group = Window.partitionBy(*within)
+    w = group.orderBy(label)
     cum = weights.select(
+        *within,
         F.col(label).alias("_label"),
-        F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum(weight).over(Window.partitionBy()).alias("_tot"),
+        (F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)) / F.sum(weight).over(group)).alias("_upto"),
         F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
+        F.count(F.lit(1)).over(group).alias("_n"),
     )
     bounds = cum.select(
+        *within,
         "_label",
         # the previous label's upper bound, so that no draw falls between two labels
-        F.coalesce(F.lag(F.col("_cum") / F.col("_tot")).over(Window.orderBy("_label")), F.lit(0.0)).alias("_lo"),
-        F.when(F.col("_rn") == F.col("_n"), F.lit(2.0)).otherwise(F.col("_cum") / F.col("_tot")).alias("_hi"),
+        F.coalesce(F.lag("_upto").over(group.orderBy("_label")), F.lit(0.0)).alias("_lo"),
+        F.when(F.col("_rn") == F.col("_n"), F.lit(2.0)).otherwise(F.col("_upto")).alias("_hi"),
     ).where(F.col("_hi") > F.col("_lo"))
     b_lo = F.floor(F.col("_lo") * buckets).cast("int")
     b_hi = F.least(F.floor(F.col("_hi") * buckets).cast("int"), F.lit(buckets - 1))
-    return bounds.select("_label", "_lo", "_hi", F.explode(F.sequence(b_lo, b_hi)).alias("_bucket"))
+    return bounds.select(*within, "_label", "_lo", "_hi", F.explode(F.sequence(b_lo, b_hi)).alias("_bucket"))
 
 
 def pick_weighted(
@@ -117,17 +125,20 @@ def pick_weighted(
     out: str,
     buckets: int = BUCKETS,
     small: bool | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out``: a label of ``weights`` drawn with probability weight / total.
+    """Add ``out``: a label of ``weights`` drawn with probability weight / total,
+    among those with the row's own values of ``within``.
 
-    The bucket table has at most ``buckets`` + labels rows; ``small`` says
-    whether the label count was already checked (otherwise it is checked here)."""
-    table = label_buckets(weights, label, weight, buckets)
+    The bucket table has at most ``buckets`` rows per combination of ``within``,
+    plus the labels; ``small`` says whether its size was already checked
+    (otherwise it is checked here)."""
+    table = label_buckets(weights, label, weight, buckets, within)
     if small is None:
-        small = row_counts(weights, cap=MAX_BROADCAST_ROWS - buckets)[0] <= MAX_BROADCAST_ROWS - buckets
+        small = row_counts(table)[0] <= MAX_BROADCAST_ROWS
     table = maybe_broadcast(table, small)
     staged = df.select("*", u.alias("_u")).withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
-    joined = staged.join(table, on="_bucket", how="inner").where(
+    joined = staged.join(table, on=["_bucket", *within], how="inner").where(
         (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
     )
     return joined.withColumnRenamed("_label", out).drop("_bucket", "_u", "_lo", "_hi")
@@ -228,6 +239,81 @@ def synthetic_requests(
     return df.select(*SYNTH_COLUMNS)
 
 
+def generate_requests(
+    spark: SparkSession,
+    num_records: int = 1_000_000,
+    seed: int = 42,
+    span_hours: int = 168,
+    end_time: dt.datetime | None = None,
+    run_id: int = 0,
+    service_profiles: DataFrame | None = None,
+    status_weights: DataFrame | None = None,
+    region_weights: DataFrame | None = None,
+) -> DataFrame:
+    """A request table in one call, drawn from the default traffic unless profiles are given.
+
+    The rows cover the ``span_hours`` before ``end_time``, by default the current hour."""
+    end = end_time or dt.datetime.now(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+    run = spark.createDataFrame(
+        [(run_id, num_records, seed, span_hours, end)], "run_id long, num_records long, seed long, span_hours int, end_time timestamp"
+    )
+    return synthetic_requests(
+        run,
+        service_profiles or default_traffic.service_profiles(spark),
+        status_weights or default_traffic.status_weights(spark),
+        region_weights or default_traffic.region_weights(spark),
+    )
+
+
+def twin(df: DataFrame, end_time: dt.datetime, span_hours: int, seed: int = 42) -> DataFrame:
+    """As many new requests as ``df`` has, drawn from profiles fitted to it.
+
+    Services and regions follow their observed shares; endpoints and status codes
+    their shares within the service; latency and relevance the service's log-normal
+    and Beta fits, or the defaults where a fit has a null.  Nulls count in no share,
+    so without any service name there is nothing to draw from and no row comes out.
+    Fitted parameters are kept to 6 decimals, so that the order in which
+    observations were summed does not show in the rows."""
+    counts = settle(df.groupBy("service_name", "endpoint", "status_code", "region").agg(F.count(F.lit(1)).alias("n")))
+
+    def fitted(first: str, second: str) -> list[Column]:
+        known = F.col(first).isNotNull() & F.col(second).isNotNull()
+        return [F.when(known, F.round(c, 6)).alias(c) for c in (first, second)]
+
+    profiles = settle(
+        latency_profiles(df)
+        .join(relevance_beta(df).drop("sample_count"), on="service_name", how="left")
+        .select(
+            "service_name",
+            F.col("sample_count").alias("traffic_weight"),
+            *fitted("latency_mu", "latency_sigma"),
+            *fitted("relevance_a", "relevance_b"),
+            F.lit(None).cast("array<string>").alias("endpoints"),
+        )
+    )
+    named = F.col("endpoint").isNotNull()
+    known = F.sum(F.when(named, F.col("n"))).over(Window.partitionBy("service_name"))
+    endpoints = (
+        counts.groupBy("service_name", "endpoint").agg(F.sum("n").alias("n")).withColumn("_known", known)
+        .where(named | F.col("_known").isNull())
+        .withColumn("endpoint", F.coalesce("endpoint", F.lit(UNKNOWN_ENDPOINT)))
+    )
+    statuses = counts.groupBy("service_name", "status_code").agg(F.sum("n").alias("n"))
+    regions = counts.where(F.col("region").isNotNull()).groupBy("region").agg(F.sum("n").alias("n"))
+
+    end = F.timestamp_seconds(F.lit(int(end_time.timestamp())))
+    run = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("num_records")).select(
+        F.lit(0).alias("run_id"), "num_records", F.lit(seed).cast("long").alias("seed"), F.lit(span_hours).alias("span_hours"), end.alias("end_time")
+    )
+    out = with_latency(with_profile(with_service(row_ids(run), profiles), profiles))
+    out = with_relevance(out)
+    out = pick_weighted(out, _u("endpoint"), endpoints, "endpoint", "n", "endpoint", within=["service_name"])
+    out = pick_weighted(out, _u("status"), statuses, "status_code", "n", "status_code", within=["service_name"])
+    out = out.withColumn("is_success", success_from_status("status_code"))
+    out = pick_weighted(out, _u("region"), regions, "region", "n", "region")
+    return with_request_id(with_user_id(with_timestamp(out))).select(*SYNTH_COLUMNS[1:])
+
+
 def weight_shares(weights: DataFrame, attribute: str, label: str, weight: str) -> DataFrame:
     """(attribute, label, expected_share) of a weight table, labels as text."""
     tot = F.sum(weight).over(Window.partitionBy())

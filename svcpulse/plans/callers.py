@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from svcpulse.operators import users
+from svcpulse.plans.ingest import LINES_CTE, read_request_lines
 from svcpulse.plans.sql_fragments import FAILED, VALID_REQUESTS_CTE, rate
+from svcpulse.sources.request_lines import accepted_requests, parse_request_lines
 from svcpulse.sources.tables import read_valid_requests
 
 
@@ -20,7 +22,7 @@ FROM valid GROUP BY service_name ORDER BY service_name NULLS FIRST
 
 
 def approx_distinct_users_by_service(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate (HyperLogLog++) distinct callers per service."""
+    """Approximate distinct callers (HLL sketches) per service."""
     return users.approx_distinct_users(read_valid_requests(spark, folder))
 
 
@@ -59,9 +61,10 @@ def latency_histogram_by_service(spark: SparkSession, folder: str) -> DataFrame:
     return users.latency_histogram(read_valid_requests(spark, folder))
 
 
-LATENCY_HISTOGRAM_BY_SERVICE_SQL = f"""
-WITH {VALID_REQUESTS_CTE},
-k0 AS (SELECT service_name, latency_ms, CAST(floor(log2(latency_ms)) AS INTEGER) AS k FROM valid),
+def _histogram_sql(tables: str, source: str) -> str:
+    return f"""
+WITH {tables},
+k0 AS (SELECT service_name, latency_ms, CAST(floor(log2(latency_ms)) AS INTEGER) AS k FROM ({source})),
 k1 AS (SELECT service_name,
          CASE WHEN pow(2.0, k) > latency_ms THEN k - 1 WHEN pow(2.0, k + 1) <= latency_ms THEN k + 1 ELSE k END AS k
        FROM k0)
@@ -69,3 +72,18 @@ SELECT service_name, pow(2.0, k) AS bucket_lower_ms, pow(2.0, k + 1) AS bucket_u
        CAST(count(*) AS BIGINT) AS request_count
 FROM k1 GROUP BY service_name, k ORDER BY service_name NULLS FIRST, bucket_lower_ms
 """
+
+
+LATENCY_HISTOGRAM_BY_SERVICE_SQL = _histogram_sql(VALID_REQUESTS_CTE, "SELECT * FROM valid")
+
+
+def latency_histogram_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """One latency histogram per service over both request sources: the landed requests and the raw collector lines."""
+    lines = accepted_requests(parse_request_lines(read_request_lines(spark, folder)))
+    return users.merge_histograms(latency_histogram_by_service(spark, folder), users.latency_histogram(lines))
+
+
+LATENCY_HISTOGRAM_MERGE_SQL = _histogram_sql(
+    f"{VALID_REQUESTS_CTE}, {LINES_CTE}",
+    "SELECT service_name, latency_ms FROM valid UNION ALL SELECT service_name, latency_ms FROM r WHERE outcome = 'accepted'",
+)

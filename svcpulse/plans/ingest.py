@@ -114,7 +114,8 @@ def malformed_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     return rl.outcome_counts(rl.parse_request_lines(read_request_lines(spark, folder)))
 
 
-_LINES_SQL = r"""t AS (SELECT line_id, collector, received_at, trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS s
+# Every line with its parsed fields and outcome, as table ``r``.
+LINES_CTE = r"""t AS (SELECT line_id, collector, received_at, trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS s
       FROM request_lines),
 o AS (SELECT *, coalesce(json_valid(s), false) AND s LIKE '%}' AS obj FROM t),
 o2 AS (SELECT *, obj AND json_type(CASE WHEN obj THEN s ELSE '0' END) = 'OBJECT' AS isobj FROM o),
@@ -147,14 +148,14 @@ r AS (SELECT *,
       FROM q)"""
 
 INGEST_REQUEST_LINES_SQL = f"""
-WITH {_LINES_SQL}
+WITH {LINES_CTE}
 SELECT line_id, request_id, ts AS "timestamp", service_name, endpoint, latency_ms, status_code, is_success,
        relevance_score, region, user_id, received_at
 FROM r WHERE outcome = 'accepted'
 """
 
 MALFORMED_LINES_REPORT_SQL = f"""
-WITH {_LINES_SQL}
+WITH {LINES_CTE}
 SELECT collector, CAST(count(*) AS BIGINT) AS total_lines,
        CAST(count_if(outcome = 'accepted') AS BIGINT) AS accepted,
        CAST(count_if(outcome = 'not_json') AS BIGINT) AS not_json,

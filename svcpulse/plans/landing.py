@@ -1,6 +1,7 @@
 """Jobs that land tables: the report bundle, day-partitioned requests, and
 tables merged arrival day by arrival day."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from svcpulse.functions.timebuckets import utc_day, utc_hour
 from svcpulse.functions.validity import is_valid_request
 from svcpulse.operators import health
 from svcpulse.operators.bundle import report_bundle as _bundle
-from svcpulse.operators.bundle import write_bundle
+from svcpulse.operators.bundle import shared_input, write_bundle
 from svcpulse.operators.dedupe import latest_delivery
 from svcpulse.operators.joins import broadcast_if_small
 from svcpulse.plans.batches import CommitLog, arrival_marks, received_on, version_path
@@ -18,14 +19,19 @@ from svcpulse.session import job_dir
 from svcpulse.sources.tables import REQUEST_COLUMNS, read_requests, read_valid_requests
 
 
-def report_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def report_bundle(
+    spark: SparkSession, folder: str, out_dir: str | None = None, persist: bool = False, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write the seven health reports of the valid requests as tables under
     fixed names (replaced on rerun) and return each table's row count.
 
     All seven are built from one DataFrame, i.e. one listing of the input
-    files, so they describe the same snapshot."""
+    files, so they describe the same snapshot.  ``persist`` and ``partition_by``
+    cache and hash-partition that input first (see
+    :func:`svcpulse.operators.bundle.shared_input`)."""
     base = job_dir(spark, "report_bundle", folder, out_dir)
-    paths = write_bundle(_bundle(read_valid_requests(spark, folder)), base)
+    with shared_input(read_valid_requests(spark, folder), persist=persist, partition_by=partition_by) as valid:
+        paths = write_bundle(_bundle(valid), base)
     counts = None
     for name, path in paths.items():
         c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(

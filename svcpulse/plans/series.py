@@ -5,12 +5,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from svcpulse.operators import series
-from svcpulse.plans.sql_fragments import FAILED, VALID_REQUESTS_CTE, rate, utc_hour
+from svcpulse.plans.sql_fragments import FAILED, VALID_REQUESTS_CTE, mean, rate, utc_hour
 from svcpulse.sources.tables import read_valid_requests
 
 # The span the request tables cover: two weeks of UTC hours.
 SPAN_START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 SPAN_END = dt.datetime(2025, 6, 16, tzinfo=dt.timezone.utc)
+LATEST_WEEK = dt.datetime(2025, 6, 9, tzinfo=dt.timezone.utc)
 
 
 def hourly_series_dense(
@@ -72,3 +73,25 @@ SELECT CAST(3 - bit_count(GROUPING(region, service_name, endpoint)) AS INTEGER)
 FROM valid GROUP BY ROLLUP (region, service_name, endpoint)
 ORDER BY level, region NULLS FIRST, service_name NULLS FIRST, endpoint NULLS FIRST
 """
+
+
+def health_week_over_week(spark: SparkSession, folder: str, start: dt.datetime = LATEST_WEEK) -> DataFrame:
+    """Every service's hours of the week from ``start`` against the same hours one week earlier."""
+    return series.week_over_week(read_valid_requests(spark, folder), start)
+
+
+HEALTH_WEEK_OVER_WEEK_SQL = f"""
+WITH {VALID_REQUESTS_CTE},
+c AS (SELECT service_name, {utc_hour()} AS hour, count(*) AS n, {rate(FAILED, 'count(*)')} AS f, {mean('latency_ms', 2)} AS m
+      FROM valid WHERE {_SPAN_SQL} GROUP BY ALL),
+s AS (SELECT DISTINCT service_name FROM c),
+g AS (SELECT hour FROM ({_GRID_SQL}) WHERE hour >= TIMESTAMP '2025-06-09 00:00:00')
+SELECT s.service_name, g.hour,
+       coalesce(a.n, 0) AS request_count, coalesce(b.n, 0) AS prior_request_count, coalesce(a.n, 0) - coalesce(b.n, 0) AS change_request_count,
+       a.f AS failure_rate_pct, b.f AS prior_failure_rate_pct, round(a.f - b.f, 2) AS change_failure_rate_pct,
+       a.m AS mean_latency_ms, b.m AS prior_mean_latency_ms, round(a.m - b.m, 2) AS change_mean_latency_ms
+FROM s CROSS JOIN g
+LEFT JOIN c a ON a.service_name IS NOT DISTINCT FROM s.service_name AND a.hour = g.hour
+LEFT JOIN c b ON b.service_name IS NOT DISTINCT FROM s.service_name AND b.hour = g.hour - INTERVAL 7 DAY
+ORDER BY s.service_name NULLS FIRST, g.hour
+"""

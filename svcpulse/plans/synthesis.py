@@ -5,14 +5,17 @@ seed, over which time span; the profile tables (``service_profiles``,
 ``status_weights``, ``region_weights``) give the distributions.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from svcpulse.functions.validity import is_valid_request
-from svcpulse.operators import health, synth
+from svcpulse.operators import default_traffic, health, synth
 from svcpulse.operators.bundle import report_bundle, write_bundle
+from svcpulse.plans.series import SPAN_END, SPAN_START
 from svcpulse.session import job_dir
-from svcpulse.sources.tables import read_table
+from svcpulse.sources.tables import read_table, read_valid_requests
 
 # Runs asking for fewer rows than this are rejected by the full run.
 MIN_RUN_RECORDS = 1_000
@@ -103,6 +106,20 @@ def synthetic_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _synthetic(spark, folder)
 
 
+def generate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """A request table per requested run from the default traffic, without any profile table.
+
+    :func:`svcpulse.operators.synth.generate_requests` makes one such table from a
+    row count, a seed and a span."""
+    traffic = (default_traffic.service_profiles(spark), default_traffic.status_weights(spark), default_traffic.region_weights(spark))
+    return synth.synthetic_requests(_runs(spark, folder), *traffic)
+
+
+def synthetic_twin(spark: SparkSession, folder: str, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END) -> DataFrame:
+    """An equally large request table that behaves like the valid requests, to load-test or share without real callers."""
+    return synth.twin(read_valid_requests(spark, folder), end, int((end - start).total_seconds()) // 3_600)
+
+
 def synthetic_health_by_region(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Regional health (exact percentiles) of each run's synthetic table.
 

@@ -14,6 +14,7 @@ TABLES = [
     "region_weights",
     "synth_runs",
     "events",
+    "service_objectives",
 ]
 
 

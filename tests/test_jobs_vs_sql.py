@@ -6,9 +6,9 @@ import os
 import pytest
 from compare import assert_same
 
-from svcpulse.plans import callers, cleaning, fits, ingest, reports, series
+from svcpulse.plans import callers, cleaning, fits, ingest, objectives, reports, runs, series
 
-MODULES = [reports, cleaning, series, callers, ingest, fits]
+MODULES = [reports, cleaning, series, callers, ingest, fits, objectives, runs]
 UNORDERED = {
     "valid_requests",
     "quarantine_invalid_requests",

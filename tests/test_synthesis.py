@@ -4,6 +4,7 @@ runs of 0 and 1 rows and a service without a profile)."""
 
 import datetime as dt
 import math
+import os
 import re
 
 import pytest
@@ -170,3 +171,31 @@ def test_small_run_fills_every_report(spark, tables):
     gen = synth.synthetic_requests(_one_run(spark, 100, 7), profiles, status, regions)
     for name, df in report_bundle(gen).items():
         assert df.count() > 0, name
+
+
+def test_one_call_equals_the_job(spark):
+    from svcpulse.plans import synthesis
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    run = spark.read.parquet(f"{folder}/synth_runs.parquet").orderBy("num_records").first()
+    one = synth.generate_requests(spark, run.num_records, run.seed, run.span_hours, run.end_time.replace(tzinfo=dt.timezone.utc), run.run_id)
+    job = synthesis.generate_requests(spark, folder).where(F.col("run_id") == run.run_id)
+    assert one.count() == run.num_records
+    assert one.exceptAll(job).count() == 0 and job.exceptAll(one).count() == 0
+
+
+def test_twin_follows_the_observed_shares(spark):
+    """Invented traffic: one service without an endpoint, one with a single request, and rows without a service."""
+    rows = [("a", "/x" if i % 4 else "/y", 500 if i % 10 == 0 else 200, "r1" if i % 5 else None, 10.0 + i % 7, 0.2 + (i % 5) / 10) for i in range(6000)]
+    rows += [("b", None, 404, "r2", 5.0 + i % 3, 0.5 + (i % 3) / 10) for i in range(3000)]
+    rows += [("c", "/z", 200, "r1", 8.0, 0.5), *[(None, "/z", 200, "r1", 8.0, 0.5)] * 999]
+    df = spark.createDataFrame(rows, "service_name string, endpoint string, status_code int, region string, latency_ms double, relevance_score double")
+    end = dt.datetime(2025, 6, 16, tzinfo=dt.timezone.utc)
+    out = synth.twin(df, end, 24).toPandas()
+    assert len(out) == len(rows) and out.request_id.is_unique and not out.isna().any().any()
+    assert abs((out.service_name == "a").mean() - 6000 / 9001) < 0.025
+    a, b = out[out.service_name == "a"], out[out.service_name == "b"]
+    assert abs((a.endpoint == "/y").mean() - 0.25) < 0.03 and abs((a.status_code == 500).mean() - 0.1) < 0.02
+    assert set(b.endpoint) == {"/unknown"} and set(b.status_code) == {404} and not b.is_success.any()
+    again = synth.twin(df.repartition(5), end, 24).toPandas()
+    assert out.sort_values("request_id", ignore_index=True).equals(again.sort_values("request_id", ignore_index=True))
