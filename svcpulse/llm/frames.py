@@ -1,6 +1,5 @@
 """DataFrame helpers shared by the corpus operators."""
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,17 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from svcpulse.llm.textbytes import slices
-from svcpulse.session import shared_dir
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and go on from the written table.
-
-    The copy survives lost executors, nothing before it is computed again, and the
-    optimizer starts afresh, which matters in loops."""
-    path = f"{shared_dir(df.sparkSession)}/svcpulse/steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from svcpulse.session import settle
 
 
 def fresh(df: DataFrame, *names: str) -> list[str]:
@@ -71,3 +60,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 def outside_fold(column: str, folds: int, fold: int):
     """True for ids whose CRC-32 (of the id as text) modulo ``folds`` is not ``fold``; null ids count as 0."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(0)) % folds != fold
+
+
+__all__ = ["add_columns", "fresh", "labelled_sample", "outside_fold", "settle", "with_offsets"]
