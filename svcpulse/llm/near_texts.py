@@ -164,7 +164,7 @@ def candidates(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = R
     rows = nodes.select("node", "tokens").mapInArrow(begin, PATHS)
     for level in range(2, DEPTH + 1):
         rows = settle(rows)
-        if rows.isEmpty():
+        if found is not None and rows.isEmpty():
             break
         parts = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1").withColumnRenamed("path", "part")
         together = rows.join(parts, F.col("path") == F.col("part"))
