@@ -61,16 +61,17 @@ def rolling_failure_rate(
 ) -> DataFrame:
     """Trailing ``window_hours`` failure rate per ``key`` for every hour of the span.
 
-    Counts are aggregated per (key, hour) first; every key seen in the span
-    then gets the full hour grid by a generator, and the trailing window is a
-    row frame over that dense grid (each key's grid is one small partition)."""
+    Counts are aggregated per (key, hour) first.  A key's hours, as many as the
+    span has at most, are gathered into a map and read out for every hour, and
+    the trailing window is a row frame over that dense grid."""
     hourly = (
         df.where(_in_span(start, end) & F.col(key).isNotNull())
         .groupBy(key, utc_hour("timestamp").alias("hour"))
         .agg(rows().alias("_n"), failures().alias("_f"))
     )
-    grid = hourly.select(key).distinct().select(key, F.explode(_hours(start, end)).alias("hour"))
-    dense = grid.join(hourly, on=[key, "hour"], how="left")
+    by_hour = hourly.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("hour", F.struct("_n", "_f")))).alias("_m"))
+    dense = by_hour.select(key, "_m", F.explode(_hours(start, end)).alias("hour"))
+    dense = dense.select(key, "hour", F.try_element_at("_m", F.col("hour")).alias("_v")).select(key, "hour", "_v.*")
     w = Window.partitionBy(key).orderBy("hour").rowsBetween(-(window_hours - 1), 0)
     out = dense.select(
         key,

@@ -19,6 +19,7 @@ is broadcast after a size check.
 """
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +37,8 @@ BUCKETS = 1024
 # in between, a run is cut into about one chunk per partition.
 CHUNK_ROWS = 1_000_000
 MIN_CHUNK_ROWS = 4_096
+# Chunks that one task expands, at most.
+CHUNKS_PER_TASK = 4
 # Latency and relevance parameters used for a service missing from the profiles.
 DEFAULT_LATENCY_MU, DEFAULT_LATENCY_SIGMA = 3.5, 0.8
 DEFAULT_RELEVANCE_A, DEFAULT_RELEVANCE_B = 2.0, 5.0
@@ -63,11 +66,14 @@ SYNTH_COLUMNS = [
 def row_ids(runs: DataFrame, partitions: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per (run, id) with id in 0 .. num_records - 1, carrying the run's columns.
 
-    Chunk rows are dealt round-robin over ``partitions`` (default: the
-    cluster's parallelism), an explicit count that adaptive execution keeps,
-    so the expansion runs in parallel even for a single run."""
-    spark = runs.sparkSession
-    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    Chunk rows are dealt round-robin over ``partitions``, an explicit count
+    that adaptive execution keeps, so the expansion runs in parallel even for a
+    single run.  By default it is the cluster's parallelism, or more where a
+    task would get over ``CHUNKS_PER_TASK`` chunks."""
+    parts = partitions
+    if not parts:
+        asked = runs.agg(F.sum(F.col("num_records").cast("long"))).first()[0] or 0
+        parts = max(runs.sparkSession.sparkContext.defaultParallelism, math.ceil(asked / (CHUNKS_PER_TASK * chunk_rows)))
     n = F.col("num_records").cast("long")
     size = F.least(F.greatest(F.ceil(n / F.lit(parts)), F.lit(MIN_CHUNK_ROWS)), F.lit(chunk_rows)).cast("long")
     last_chunk = F.floor((n - 1) / size).cast("long")

@@ -5,7 +5,7 @@ import os
 import re
 from contextlib import redirect_stdout
 
-from svcpulse.plans import fits, reports, synthesis
+from svcpulse.plans import fits, reports, series, synthesis
 
 
 def _plan(df) -> str:
@@ -54,4 +54,5 @@ def test_each_input_is_scanned_as_often_as_needed(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scans = lambda df: len(re.findall(r"^\(\d+\) Scan parquet", _plan(df), re.M))
     assert scans(fits.fit_traffic_weights(spark, folder)) == 1
+    assert scans(series.rolling_24h_failure_by_service(spark, folder)) == 1
     assert scans(reports.report_totals_reconciliation(spark, folder)) <= 5

@@ -51,6 +51,35 @@ def test_row_ids_exact(spark, tables):
     assert got == {1: (40000, 0, 39999, 40000), 3: (1, 0, 0, 1), 4: (5000, 0, 4999, 5000)}
 
 
+def test_large_runs_get_more_tasks(spark, tables):
+    ids = synth.row_ids(tables[0], chunk_rows=100)
+    assert ids.rdd.getNumPartitions() == math.ceil(45001 / (synth.CHUNKS_PER_TASK * 100))
+    assert ids.select("run_id", "id").distinct().count() == 45001
+
+
+def test_full_run_reports_accepted_runs(spark, tables, tmp_path):
+    from svcpulse.operators.bundle import REPORT_NAMES
+    from svcpulse.plans import synthesis
+
+    _, profiles, status, regions, _ = tables
+    asked = {1: 2500, 2: synthesis.MIN_RUN_RECORDS - 1, 3: synthesis.MIN_RUN_RECORDS}
+    runs = spark.createDataFrame(
+        [(i, n, 5, 24, END) for i, n in asked.items()], "run_id long, num_records long, seed long, span_hours int, end_time timestamp"
+    )
+    for name, table in {"synth_runs": runs, "service_profiles": profiles, "status_weights": status, "region_weights": regions}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    result = synthesis.report_run_synthetic(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in result] == [(1, True, 2500), (2, False, None), (3, True, 1000)]
+    counts = {"overall_latency": "total_records", "per_service_latency": "record_count", "failure_rates_by_service": "total_requests",
+              "failure_rates_by_endpoint": "total_requests", "hourly_metrics": "request_count", "region_metrics": "request_count"}
+    for name in REPORT_NAMES:
+        report = spark.read.parquet(f"{tmp_path}/out/reports/{name}")
+        assert {r.run_id for r in report.select("run_id").distinct().collect()} == {1, 3}, name
+        if name in counts:
+            totals = report.groupBy("run_id").agg(F.sum(counts[name]).alias("n")).collect()
+            assert {r.run_id: r.n for r in totals} == {1: 2500, 3: 1000}, name
+
+
 def test_rows_are_valid_and_counted(tables):
     gen = tables[4]
     assert {r.run_id: r["count"] for r in gen.groupBy("run_id").count().collect()} == {1: 40000, 3: 1, 4: 5000}
