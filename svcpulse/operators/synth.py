@@ -348,7 +348,7 @@ def fidelity(
         .unionByName(weight_shares(region_weights, "region", "region", "weight"))
     )
     labels = expected.withColumn("_b", F.pmod(F.xxhash64("attribute", "label"), F.lit(BUCKETS)))
-    slots = runs.select("run_id", F.col("num_records").cast("long").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))).cast("long").alias("_b"))
+    slots = runs.select("run_id", F.col("num_records").cast("long").alias("n"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BUCKETS - 1).cast("long"))).alias("_b"))
     grid = slots.join(labels, on="_b").drop("_b")
     observed = category_counts(synthetic, ["service_name", "status_code", "region"], ["run_id"]).withColumnRenamed("rows", "_k")
     joined = grid.join(observed, on=["run_id", "attribute", "label"], how="left")

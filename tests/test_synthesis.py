@@ -51,6 +51,18 @@ def test_row_ids_exact(spark, tables):
     assert got == {1: (40000, 0, 39999, 40000), 3: (1, 0, 0, 1), 4: (5000, 0, 4999, 5000)}
 
 
+def test_fidelity_lists_every_label(tables):
+    runs, profiles, status, regions, gen = tables
+    runs = runs.where("num_records > 1000")
+    found = synth.fidelity(gen, runs, profiles, status, regions).toPandas()
+    assert len(found) == 2 * (3 + 4 + 3) and (found.z.abs().dropna() < 5).all()
+    assert found.groupby(["run_id", "attribute"])[["expected_share", "observed_share"]].sum().sub(1).abs().max().max() < 1e-9
+    first = found[(found.run_id == 1) & (found.label == "r1")].iloc[0]
+    assert first.expected_share == 0.5 and first.observed_share == gen.where("run_id = 1 AND region = 'r1'").count() / 40000
+    unused = found[found.label == "302"]
+    assert (unused.observed_share == 0).all() and unused.z.isna().all()
+
+
 def test_large_runs_get_more_tasks(spark, tables):
     ids = synth.row_ids(tables[0], chunk_rows=100)
     assert ids.rdd.getNumPartitions() == math.ceil(45001 / (synth.CHUNKS_PER_TASK * 100))
