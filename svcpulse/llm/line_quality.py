@@ -8,10 +8,12 @@ probability that the document is good.
 
 Only documents are labelled, so lines start with the label of their document; lines of
 bad documents that the first model finds good are relabelled and the model is fitted
-again.  It is fitted on a bounded sample of labelled documents and applied to all.
+again.  It is fitted on a bounded sample of labelled documents of any length, of long ones
+on stretches of lines from start to end, and applied to all lines of all documents.
 
 Null and empty texts have one empty line and get a score too.  Without labels of both
-kinds every document scores the share of good labels (0.5 if there are none).
+kinds every document scores the share of good labels (0.5 if there are none), and
+``keep_good`` keeps all.
 """
 
 from dataclasses import dataclass
@@ -27,9 +29,11 @@ from svcpulse.llm.rules import LETTERS, MARKS, SYMBOLS, UPPER
 from svcpulse.llm.textbytes import IS_SPACE, STARTS_CHAR, Spans, lines, mix, slices, span_hashes, utf8
 from svcpulse.sources.tables import read_table
 
-# Labelled documents that the model is fitted on, at most, and lines of one of them.
+# Labelled documents that the model is fitted on, at most, and lines of one of them;
+# longer documents give so many stretches, evenly spread.
 MAX_LABELLED = 6_000
 MAX_FIT_LINES = 60
+STRETCHES = 4
 THRESHOLD = 0.7
 FEATURES = 8
 
@@ -80,11 +84,14 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class LineField:
-    """Weights of the features for a bad line, of the four label pairs, and the document curve."""
+    """Weights of the features for a bad line, of the four label pairs, and the document curve.
+
+    ``learned`` is false where there were no labels of both kinds."""
 
     weights: np.ndarray
     pairs: np.ndarray
     curve: np.ndarray
+    learned: bool = False
 
     def marginals(self, x: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each line's probability of being bad, and the expected count of each label pair.
@@ -179,20 +186,28 @@ def fit(features: list[np.ndarray], lengths: list[np.ndarray], good: np.ndarray,
     _fit_lines(field, x, first, label & ((bad > 0.5) | (bad == worst)), rounds)
     bad, _ = field.marginals(x, first)
     field.curve = _fit_curve(_share(bad, length, first), good)
+    field.learned = True
     return field
 
 
+def fit_lines(n: int) -> np.ndarray:
+    """Which of a document's ``n`` lines the fit takes: all, or stretches from its start to its end."""
+    if n <= MAX_FIT_LINES:
+        return np.arange(n)
+    size = MAX_FIT_LINES // STRETCHES
+    return (np.linspace(0, n - size, STRETCHES).astype(np.int64)[:, None] + np.arange(size)).ravel()
+
+
 def fit_from(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> LineField:
     """Fit on labelled documents (``quality`` 1 is good); one in four stays out for measuring."""
 
     def pack(texts: pa.Array) -> list[pa.Array]:
         x, length, first = line_features(texts)
         x = np.concatenate([x, length[:, None]], axis=1).astype(np.float32)
-        # a document with more lines than the fit takes is left out, not cut
-        return [pa.array([x[i:j].tobytes() if j - i <= MAX_FIT_LINES else None for i, j in zip(first, first[1:])], pa.binary())]
+        return [pa.array([x[i + fit_lines(j - i)].tobytes() for i, j in zip(first, first[1:])], pa.binary())]
 
     rows = labelled_sample(docs.where(outside_fold("doc_id", 4, 2)), labels, "quality", max_rows)
-    found = add_columns(rows, "text", [StructField("lines", BinaryType())], pack).where("lines IS NOT NULL").select("label", "lines").toPandas()
+    found = add_columns(rows, "text", [StructField("lines", BinaryType())], pack).select("label", "lines").toPandas()
     each = [np.frombuffer(b, np.float32).reshape(-1, 3 * FEATURES + 2) for b in found["lines"]]
     return fit([e[:, :-1] for e in each], [e[:, -1] for e in each], (found["label"] == 1).to_numpy(bool))
 
@@ -203,9 +218,14 @@ def with_quality(docs: DataFrame, field: LineField, name: str = "score") -> Data
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``, with their columns as they were."""
+    """The documents that score at least ``threshold``, with their columns as they were.
+
+    Without labels of both kinds nothing tells documents apart, and all stay."""
+    field = fit_from(docs, labels)
+    if not field.learned:
+        return docs
     (name,) = fresh(docs, "score")
-    return with_quality(docs, fit_from(docs, labels), name).where(F.col(f"`{name}`") >= threshold).drop(name)
+    return with_quality(docs, field, name).where(F.col(f"`{name}`") >= threshold).drop(name)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,6 +120,15 @@ def test_line_quality_separates_lines():
     assert score[0] > 0.7 > score[1] and ((score >= 0) & (score <= 1)).all()
 
 
+def test_line_quality_learns_from_long_documents(spark):
+    good, bad = "plain words in a line\nand more of them\n" * 50, "### $$$ words %%%\n&&& ### more\n" * 50
+    docs = spark.createDataFrame([(i, bad if i % 2 else good) for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) AS quality")
+    assert {r["doc_id"] for r in line_quality.keep_good(docs, labels).collect()} == set(range(0, 40, 2))
+    for some in (labels.limit(0), labels.where("quality = 0"), labels.where("doc_id = 0")):
+        assert line_quality.keep_good(docs, some).count() == 40
+
+
 def test_languages(spark):
     rows = [(i, ("the cat sat with that hat " if i % 2 else "der Hund und das Haus ist ") * 3, "en" if i % 2 else "de") for i in range(60)]
     df = spark.createDataFrame([*rows, (90, None, None), (91, "123 !?", "en")], "doc_id long, text string, lang string")
