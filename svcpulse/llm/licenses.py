@@ -1,10 +1,11 @@
 """Licence scan with a positional index of rare words.
 
-A few well-known licence notices are kept as word lists.  How many documents hold each
-of their words is counted over the whole corpus, and each notice is indexed by the words
-that are rarest there.  Wherever a file holds such a word, the index gives the place
-where the notice would have to begin; places on which enough rare words agree are
-compared with the notice word by word, and its key phrases must all be there.
+Well-known licence notices and the usual ways to name a licence are kept as word lists.
+How many documents hold each of their words is counted over the whole corpus, and each
+list is indexed by the words that are rarest there.  Wherever a file holds such a word,
+the index gives the place where the list would have to begin; places on which enough
+rare words agree are compared with it word by word, and its key phrases must all be
+there.  A name must stand as a whole, whatever words are before and after it.
 
 Independently of the notices, fixed short phrases are found wherever their words stand
 one after another.  Null and empty texts have no words and no labels.
@@ -25,22 +26,56 @@ from svcpulse.sources.tables import read_table
 # Phrases that count wherever they stand, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+
+def _versions(name: str, version: str) -> list[str]:
+    """The usual ways to put a version to the name of a licence."""
+    by = "as published by the free software foundation"
+    forms = [f"{name} {v}" for v in (version, f"v{version}", f"v {version}", f"version {version}", f"{by} version {version}", f"{by} either version {version}")]
+    return [*forms, f"version {version} of the {name}"]
+
+
+def _names() -> list[tuple[str, str]]:
+    """Labels and names of licences."""
+    out = [("mit", n) for n in ("mit license", "mit licence", "mit x11 license", "license identifier mit", "licensed under mit", "opensource org licenses mit")]
+    out += [("apache-2.0", n) for name in ("apache license", "apache software license") for n in _versions(name, "2 0")]
+    # "Apache 2.0" alone may be the web server
+    short = ("apache 2 0 license", "license identifier apache 2 0", "licensed under apache 2 0", "apache org licenses license 2 0")
+    out += [("apache-2.0", n) for n in ("apache license version 2", *short)]
+    out += [("mpl-2.0", n) for name in ("mozilla public license", "mpl") for n in _versions(name, "2 0")]
+    out += [("bsd", n) for n in ("bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd")]
+    out.append(("gpl", "gpl"))
+    out += [("lgpl", n) for n in ("lesser general public license", "library general public license", "lgpl")]
+    out += [("agpl", n) for n in ("affero general public license", "agpl")]
+    for label, name, versions in (
+        ("gpl", "gnu general public license", ("2", "3")),
+        ("lgpl", "lesser general public license", ("2 1", "3")),
+        ("agpl", "affero general public license", ("3",)),
+    ):
+        for v in versions:
+            full = f"{label}-{v.replace(' ', '.') if ' ' in v else v + '.0'}"
+            long = [*_versions(name, v), *([] if label == "gpl" else [f"version {v} of the gnu {name}"])]
+            short = [f"{label}v{v}", f"{label} v{v}", f"{label} version {v}", f"{label} {v if ' ' in v else v + ' 0'}"]
+            out += [(full, n) for n in [*long, *short]]
+    for kind, titles in {
+        "by": ["attribution"],
+        "by-sa": ["attribution sharealike", "attribution share alike"],
+        "by-nc": ["attribution noncommercial", "attribution non commercial"],
+    }.items():
+        short = kind.replace("-", " ")
+        names = [f"cc {short}", f"creativecommons org licenses {short}", *(f"creative commons {t}" for t in titles)]
+        out += [(f"cc-{kind}-4.0", f"{n} 4 0") for n in names]
+    return out
+
+
 # Public licence notices: label, words of the notice, key phrases that it must hold.
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", ["apache license", "version 2 0"]),
     ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at", ["in compliance with the license"]),
-    ("mit", "released under the mit license", ["mit license"]),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ["free of charge", "obtaining a copy of this software"]),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", ["gnu general public license", "version 3"]),
-    ("gpl-2.0", "licensed under the gnu general public license version 2", ["gnu general public license", "version 2"]),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", ["free software", "gnu general public license"]),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ["source and binary forms", "following conditions are met"]),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
-    ("cc-by-4.0", "licensed under cc by 4 0", ["cc by 4 0"]),
-    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", ["cc by sa 4 0"]),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", ["cc by nc 4 0"]),
-    ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license", ["creative commons attribution"]),
     ("unlicense", "this is free and unencumbered software released into the public domain", ["public domain"]),
+    *((label, name, [name]) for label, name in _names()),
 ]
 # Rarest words of each notice that are indexed, and the share of a notice's weight that must be in place.
 INDEXED_WORDS = 4
@@ -132,9 +167,10 @@ def build_index(frequency: np.ndarray, n_docs: int) -> NoticeIndex:
     """Index each notice by its words with the highest inverse document frequency."""
     weight = np.log((n_docs + 1) / (frequency + 0.5)).clip(0.01)
     postings = []
-    for _, text, _ in NOTICES:
+    for _, text, keys in NOTICES:
         words = [WORD_IDS[w] for w in text.split()]
-        places = sorted(range(len(words)), key=lambda k: (-weight[words[k]], k))[:INDEXED_WORDS]
+        # every word of a name must be there, so its rarest one finds all places
+        places = sorted(range(len(words)), key=lambda k: (-weight[words[k]], k))[: 1 if keys == [text] else INDEXED_WORDS]
         postings.append([(words[k], k) for k in places])
     return NoticeIndex(weight, postings)
 

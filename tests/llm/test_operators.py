@@ -143,6 +143,33 @@ def test_licenses(spark):
     assert (found[2]["n_base"], found[2]["first_word"], found[2]["last_word"]) == (2, 0, 3)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under the MIT License.", "mit"),
+    ("This project is available under the terms of the MIT license", "mit"),
+    ("SPDX-License-Identifier: MIT", "mit"),
+    ("Distributed under the Apache License, Version 2.0", "apache-2.0"),
+    ("the Apache 2.0 license", "apache-2.0"),
+    ("Server: Apache/2.0.52", ""),
+    ("under the GNU Lesser General Public License; see COPYING", "gpl,lgpl"),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "gpl,lgpl,lgpl-2.1"),
+    ("covered by version 3 of the GNU Affero General Public License", "agpl,agpl-3.0,gpl"),
+    ("it is released under GPLv3", "gpl-3.0"),
+    ("You can use it under the GNU General Public License v2", "gpl,gpl-2.0"),
+    ("Text is shared as CC BY-SA 4.0", "cc-by,cc-by-sa-4.0"),
+    ("a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa-4.0"),
+    ("a license to sing, and MIT students", ""),
+])
+def test_license_wordings(text, labels):
+    import pyarrow as pa
+
+    ids, first = licenses.word_ids(pa.array(["other words", text]))
+    index = licenses.build_index(np.ones(len(licenses.WORDS)), 100)
+    assert all(doc == 1 for doc, _, _ in index.find(ids, first))
+    found = {label for _, label, _ in index.find(ids, first)}
+    base = {label for phrase, label in licenses.PHRASES.items() if phrase in " ".join(re.findall("[a-z0-9]+", text.lower()))}
+    assert ",".join(sorted(found | base)) == labels
+
+
 def test_scores_match_counts(docs, texts):
     from pyspark.sql import functions as F
 
