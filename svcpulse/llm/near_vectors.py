@@ -9,9 +9,9 @@ are skipped, and small pieces are compared exactly in double precision.  No pair
 Equal vectors are compared once and counted as often as they occur.  Links are counted,
 not listed, so a large group of near copies gives one row per vector and block.
 
-Vectors that are null, zero, or hold null or non-finite components link with nothing, and
-neither do vectors whose length differs from the commonest one.  Repeated ids are
-separate vectors that share the id.
+Vectors that are null, zero, or hold null or non-finite components link with nothing.
+Vectors of different lengths have no cosine; each length is joined on its own.  Repeated
+ids are separate vectors that share the id.
 """
 
 import numpy as np
@@ -141,14 +141,13 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # NaN and infinity fail the comparison, as does a null component
     finite = F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False))) & F.exists("embedding", lambda v: v != 0)
     rows = settle(rows.select("vec_id", F.when(F.coalesce(finite, F.lit(False)), F.col("embedding")).alias("embedding")))
-    common = rows.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 0
-    rows = rows.withColumn("node", F.when(F.size("embedding") == size, F.xxhash64("embedding")))
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not size:
-        return alone
+    rows = rows.withColumn("node", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
     nodes = settle(rows.where("node IS NOT NULL").groupBy("node").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("least")))
-    links = settle(near_links(nodes, size, threshold))
+    # copies need no join, so a length with one distinct vector is done
+    sizes = sorted(r["size"] for r in nodes.groupBy(F.size("embedding").alias("size")).count().where("count > 1").collect())
+    links = vectors.sparkSession.createDataFrame([], LINKS)
+    for size in sizes:
+        links = links.unionAll(settle(near_links(nodes.where(F.size("embedding") == size), size, threshold)))
     return labelled(rows.select("vec_id", "node"), nodes, links, "vec_id")
 
 

@@ -170,6 +170,14 @@ def test_license_wordings(text, labels):
     assert ",".join(sorted(found | base)) == labels
 
 
+def test_near_vectors_of_several_lengths(spark):
+    rows = [(i, [1.0, i / 100, 0.0]) for i in range(5)] + [(i, [1.0, i / 100]) for i in range(5, 8)] + [(8, [2.0] * 4), (9, [2.0] * 4), (10, [1.0] * 5)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        **dict.fromkeys(range(5), (4, 0)), **dict.fromkeys(range(5, 8), (2, 5)), 8: (1, 8), 9: (1, 8), 10: (0, 10),
+    }
+
+
 def test_scores_match_counts(docs, texts):
     from pyspark.sql import functions as F
 
