@@ -107,14 +107,15 @@ def _encoded(path: str, texts: pa.Array):
 def train_dictionary(docs: DataFrame, tokenizer: str, id_bytes: int) -> bytes:
     """A zstandard dictionary from the ids of a sample of short documents; empty if there are too few."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
+    # texts count too, as many documents may have no id
+    some = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
 
     def run(batches):
         for b in batches:
             ids = [np.frombuffer(x, "<u4").astype(f"<u{id_bytes}").tobytes() for x in _encoded(tokenizer, b.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array([x for x in ids if len(x) <= SAMPLE_BYTES], pa.binary())], names=["ids"])
 
-    samples = sorted(bytes(r["ids"]) for r in some.mapInArrow(run, "ids binary").collect())
+    samples = sorted(bytes(r["ids"]) for r in some.mapInArrow(run, "ids binary").limit(SAMPLE_DOCUMENTS).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:

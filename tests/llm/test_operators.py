@@ -178,6 +178,17 @@ def test_near_vectors_of_several_lengths(spark):
     }
 
 
+def test_dictionary_sample_is_bounded_without_ids(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(token_files, "SAMPLE_DOCUMENTS", 50)
+    monkeypatch.setattr(token_files.zstandard, "train_dictionary", lambda size, samples: seen.extend(samples) or token_files.zstandard.ZstdCompressionDict(b"x"))
+    for text in ("concat('text ', id)", "'one text'"):
+        docs = spark.range(400).selectExpr("CAST(NULL AS long) AS doc_id", f"{text} AS text")
+        seen.clear()
+        token_files.train_dictionary(docs, bpe.default_tokenizer(), 2)
+        assert len(seen) <= 50
+
+
 def test_scores_match_counts(docs, texts):
     from pyspark.sql import functions as F
 
