@@ -211,6 +211,8 @@ def exact_links(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             links, everyone = Links(copies), np.arange(len(node))
             other_ = group.column("other").combine_chunks().to_numpy()
             same = bool((block == other_).all())
+            if not same and block.min() == block.max():
+                continue  # the other block is empty
             rows, cols = (everyone, everyone) if same else (np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max()))
             if len(rows) and len(cols):
                 linked = similar([sets_[i] for i in rows], [sets_[j] for j in cols], threshold)

@@ -189,6 +189,14 @@ def test_dictionary_sample_is_bounded_without_ids(spark, monkeypatch):
         assert len(seen) <= 50
 
 
+def test_near_texts_in_small_blocks(docs, monkeypatch):
+    unique = docs.where("doc_id IN (1, 2, 3, 41)").dropDuplicates(["doc_id"])
+    # more blocks than texts, so that most are empty
+    monkeypatch.setattr(near_texts, "BLOCK_RUNS", 8)
+    rows, found = near_texts.near_texts(unique)
+    assert {r["doc_id"]: r["n_links"] for r in rows.join(found, "row").collect()} == {1: 0, 2: 0, 3: 1, 41: 1}
+
+
 def test_scores_match_counts(docs, texts):
     from pyspark.sql import functions as F
 
