@@ -15,6 +15,8 @@ Texts of fewer than five words are one run.  Null texts and texts without words
 nothing.  Repeated ids and null ids are separate documents.
 """
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ from svcpulse.sources.tables import read_table
 
 WIDTH = 5
 THRESHOLD = 0.8
-# Share of pairs at the threshold that the splits must keep together.
+# Share of pairs at the threshold that must be found.
 RECALL = 0.999
 TOKENS = 32
 # Sampled tokens per split below the first, and splits at most.
@@ -44,10 +46,27 @@ BLOCK_RUNS = 2_000_000
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _agreement(threshold: float) -> np.ndarray:
+    """Probability that a pair at the threshold agrees on 0, 1, ... of its min-hash tokens."""
+    return np.array([comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)])
+
+
+def least_tokens(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
+    """Tokens that a candidate pair must agree on; this loses a tenth of what ``recall`` allows at most."""
+    return int(np.searchsorted(np.cumsum(_agreement(threshold)), (1 - recall) / 10, "right"))
+
+
 def repeats(threshold: float = THRESHOLD, recall: float = RECALL, depth: int = DEPTH) -> int:
-    """Runs needed so that a pair at the threshold stays together in one of them."""
-    kept = threshold * (1 - (1 - threshold) ** BRANCHES) ** (depth - 1)
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - kept)))
+    """Runs needed so that a pair at the threshold agrees on enough tokens and stays together in one of them.
+
+    All runs sample the same tokens, so a pair that agrees on few of them is at risk in each."""
+    share = np.arange(TOKENS + 1) / TOKENS
+    chance = np.where(np.arange(TOKENS + 1) >= least_tokens(threshold, recall), _agreement(threshold), 0)
+    parted = 1 - share * (1 - (1 - share) ** BRANCHES) ** (depth - 1)
+    times = 1
+    while chance @ (1 - parted**times) < recall:
+        times += 1
+    return times
 
 
 def word_runs(texts: pa.Array):
@@ -134,7 +153,7 @@ def candidates(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = R
         for b in batches:
             yield _path_rows(b, _split(b.column("path").to_numpy().view(np.uint64), _tokens(b.column("tokens"))))
 
-    least = threshold - 3 * np.sqrt(threshold * (1 - threshold) / TOKENS)
+    least = least_tokens(threshold, recall)
 
     def compare(batches):
         """Neighbours at every distance inside a part; parts are small and sorted together."""
@@ -155,7 +174,7 @@ def candidates(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = R
             i = np.flatnonzero(path[far:] == path[:-far])
             if not len(i):
                 break
-            i = i[(tokens[i] == tokens[i + far]).mean(axis=1) >= least]
+            i = i[(tokens[i] == tokens[i + far]).sum(axis=1) >= least]
             a.append(node[i])
             b.append(node[i + far])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])

@@ -197,6 +197,16 @@ def test_near_texts_in_small_blocks(docs, monkeypatch):
     assert {r["doc_id"]: r["n_links"] for r in rows.join(found, "row").collect()} == {1: 0, 2: 0, 3: 1, 41: 1}
 
 
+def test_candidates_keep_the_promised_recall(spark):
+    draw, n = np.random.default_rng(0), 40_000
+    left, other = draw.integers(0, 1 << 16, (2, n, near_texts.TOKENS)).astype(np.uint16)
+    right = np.where(draw.random(left.shape) < near_texts.THRESHOLD, left, other)
+    rows = [(i + k * n, bytearray(t.tobytes())) for k, side in enumerate((left, right)) for i, t in enumerate(side)]
+    edges = near_texts.candidates(spark.createDataFrame(rows, "node long, tokens binary"))
+    found = edges.where(f"abs(a - b) = {n}").selectExpr("least(a, b) AS pair").distinct().count()
+    assert found >= near_texts.RECALL * n
+
+
 def test_scores_match_counts(docs, texts):
     from pyspark.sql import functions as F
 
