@@ -6,7 +6,8 @@ predicted language is the one whose codeword costs least under an exponential lo
 the classifiers' margins; a text whose two best codewords cost almost the same is
 flagged as ambiguous.
 
-Classifiers are fitted on a bounded sample of documents with a known language.  A text
+Classifiers are fitted on all documents with a known language, so that rare languages are
+learned however large the corpus is; one document in four stays out for measuring.  A text
 that is null or holds no letter is ``und`` with score 0; so is every text if no
 document has a language.
 """
@@ -21,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from svcpulse.llm.frames import add_columns, labelled_sample, outside_fold
+from svcpulse.llm.frames import add_columns, outside_fold
 from svcpulse.llm.rules import LETTERS
 from svcpulse.llm.textbytes import slices, sums, utf8
 from svcpulse.sources.tables import read_table
 
 UNKNOWN = "und"
-# Documents with a known language that the classifiers are fitted on, at most.
-MAX_LABELLED = 10_000
 BUCKETS = 1 << 16
+# Languages whose counts a task holds at once; beyond that it hands them on.
+HELD_LANGUAGES = 64
 # Two codewords whose shares of the score differ by less are ambiguous.
 AMBIGUOUS = 0.2
 
@@ -112,26 +113,35 @@ def fit(counts: dict[str, np.ndarray]) -> LanguageCode:
     return LanguageCode(names, code, np.array(weights, np.float32))
 
 
-def fit_from(docs: DataFrame, max_rows: int = MAX_LABELLED) -> LanguageCode:
+def fit_from(docs: DataFrame) -> LanguageCode:
     """Fit on documents with a language; one in four stays out for measuring."""
-    known = docs.where(outside_fold("doc_id", 4, 2))
-    rows = labelled_sample(known, known.select("doc_id", "lang"), "lang", max_rows)
+    rows = docs.where(outside_fold("doc_id", 4, 2) & F.col("lang").isNotNull()).select("text", F.col("lang").alias("label"))
+
+    def counted(total: dict[str, np.ndarray]):
+        for name, c in total.items():
+            at = np.flatnonzero(c)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(c[at], pa.int64())], names=["label", "bucket", "n"])
 
     def count(batches):
         total: dict[str, np.ndarray] = {}
         for b in batches:
-            names, which = np.unique(np.array(b.column("label").to_pylist(), object), return_inverse=True)
+            # texts of one language lie together
+            b = b.sort_by("label")
+            label = np.array(b.column("label").to_pylist(), object)
             for i, j in slices(b.column("text")):
                 data, offsets = utf8(b.column("text").slice(i, j - i))
                 pair, triple = grams(data, offsets)
-                owner = np.repeat(which[i:j], np.diff(offsets))
-                for k, name in enumerate(names):
-                    own = owner == k
-                    total.setdefault(name, np.zeros(2 * BUCKETS, np.int64))
-                    total[name] += np.bincount(pair[own], minlength=2 * BUCKETS) + np.bincount(triple[own], minlength=2 * BUCKETS)
-        for name, c in total.items():
-            at = np.flatnonzero(c)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(c[at], pa.int64())], names=["label", "bucket", "n"])
+                cuts = [0, *(np.flatnonzero(label[i + 1 : j] != label[i : j - 1]) + 1).tolist(), j - i]
+                for x, y in zip(cuts, cuts[1:]):
+                    own, name = slice(offsets[x], offsets[y]), label[i + x]
+                    if name not in total:
+                        if len(total) == HELD_LANGUAGES:
+                            yield from counted(total)
+                            total = {}
+                        total[name] = np.zeros(2 * BUCKETS, np.int64)
+                    total[name][:BUCKETS] += np.bincount(pair[own], minlength=BUCKETS)
+                    total[name][BUCKETS:] += np.bincount(triple[own] - np.uint32(BUCKETS), minlength=BUCKETS)
+        yield from counted(total)
 
     schema = StructType([StructField("label", StringType()), StructField("bucket", LongType()), StructField("n", LongType())])
     # languages times buckets rows at most, however many documents there are

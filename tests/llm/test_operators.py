@@ -207,6 +207,13 @@ def test_candidates_keep_the_promised_recall(spark):
     assert found >= near_texts.RECALL * n
 
 
+def test_rare_languages_are_learned_from_large_corpora(spark):
+    common = "concat('the cat sat with that hat ', id)"
+    rare = "id IN (4, 8, 11)"
+    docs = spark.range(80_000).selectExpr("id AS doc_id", f"if({rare}, 'der Hund und das Haus ist', {common}) AS text", f"if({rare}, 'de', 'en') AS lang")
+    assert language.fit_from(docs).languages == ["de", "en"]
+
+
 def test_scores_match_counts(docs, texts):
     from pyspark.sql import functions as F
 
