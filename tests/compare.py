@@ -15,6 +15,7 @@ TABLES = [
     "synth_runs",
     "events",
     "service_objectives",
+    "documents",
 ]
 
 
