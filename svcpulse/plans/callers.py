@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from svcpulse.operators import users
+from svcpulse.operators import users, visits
 from svcpulse.plans.ingest import LINES_CTE, read_request_lines
 from svcpulse.plans.sql_fragments import FAILED, VALID_REQUESTS_CTE, rate
 from svcpulse.sources.request_lines import accepted_requests, parse_request_lines
@@ -87,3 +87,41 @@ LATENCY_HISTOGRAM_MERGE_SQL = _histogram_sql(
     f"{VALID_REQUESTS_CTE}, {LINES_CTE}",
     "SELECT service_name, latency_ms FROM valid UNION ALL SELECT service_name, latency_ms FROM r WHERE outcome = 'accepted'",
 )
+
+
+def caller_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each caller's visits: requests without a pause of more than 30 minutes, and whether they ended in a failure."""
+    return visits.sessions(read_valid_requests(spark, folder))
+
+
+CALLER_SESSIONS_SQL = f"""
+WITH {VALID_REQUESTS_CTE},
+r AS (SELECT *, epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY user_id ORDER BY "timestamp") > 1800000000 AS pause
+      FROM valid WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+s AS (SELECT *, count_if(coalesce(pause, true)) OVER (PARTITION BY user_id ORDER BY "timestamp") AS visit FROM r),
+e AS (SELECT *, max("timestamp") OVER (PARTITION BY user_id, visit) AS ends FROM s)
+SELECT user_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS request_count,
+       CAST({FAILED} AS BIGINT) AS failed_requests, count(DISTINCT service_name) AS service_count,
+       bool_or("timestamp" = ends AND coalesce(NOT is_success, false)) AS ended_in_failure
+FROM e GROUP BY user_id, visit
+"""
+
+
+def last_success_before_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """For every failed request, when its caller was last served, and how many failures the caller has had since."""
+    return visits.last_success_before_failure(read_valid_requests(spark, folder))
+
+
+LAST_SUCCESS_BEFORE_FAILURE_SQL = f"""
+WITH {VALID_REQUESTS_CTE},
+r AS (SELECT request_id, user_id, "timestamp" AS ts, is_success FROM valid
+      WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL AND is_success IS NOT NULL),
+f AS (SELECT *, max(CASE WHEN is_success THEN ts END) OVER (PARTITION BY user_id ORDER BY ts
+          RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS served,
+        count_if(NOT is_success) OVER (PARTITION BY user_id ORDER BY ts) AS failed FROM r),
+upto AS (SELECT DISTINCT user_id, ts, failed FROM f WHERE is_success)
+SELECT f.request_id, f.user_id, f.ts AS failed_at, f.served AS last_success_at,
+       (epoch_us(f.ts) - epoch_us(f.served)) / 1000000.0 AS seconds_since_success,
+       CAST(f.failed - coalesce(upto.failed, 0) AS BIGINT) AS failures_since_success
+FROM f LEFT JOIN upto ON upto.user_id = f.user_id AND upto.ts = f.served WHERE NOT f.is_success
+"""

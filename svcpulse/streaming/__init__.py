@@ -8,6 +8,7 @@ and overwrite mode: Spark replays an unfinished batch with the same id and
 input after a restart, so every line or row lands exactly once.
 """
 
+from svcpulse.streaming.incidents import INCIDENTS_SCHEMA, read_incidents, start_incident_alerts
 from svcpulse.streaming.ingest import read_ingest_quarantine, read_ingested_requests, start_line_ingest
 from svcpulse.streaming.reports import (
     FAILURE_BY_SERVICE_SCHEMA,
@@ -20,8 +21,11 @@ from svcpulse.streaming.reports import (
 __all__ = [
     "FAILURE_BY_SERVICE_SCHEMA",
     "HOURLY_HEALTH_SCHEMA",
+    "INCIDENTS_SCHEMA",
+    "read_incidents",
     "read_ingest_quarantine",
     "read_ingested_requests",
+    "start_incident_alerts",
     "start_line_ingest",
     "start_failure_by_service",
     "start_hourly_health",

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from svcpulse.plans.ingest import REQUEST_LINES_SCHEMA
 from svcpulse.sources import request_lines as rl
+from svcpulse.streaming.reports import enough_files, landing_files
 
 
 def _land_batch(out_dir: str):
@@ -26,7 +27,7 @@ def start_line_ingest(
     source: str,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting line files from ``source``: accepted rows go to
@@ -35,11 +36,7 @@ def start_line_ingest(
 
     ``available_now`` processes what has landed and stops; otherwise the
     query keeps running and picks up new files as they land."""
-    lines = (
-        spark.readStream.schema(REQUEST_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    lines = landing_files(spark, REQUEST_LINES_SCHEMA, source, enough_files(spark, files_per_batch))
     writer = lines.writeStream.foreachBatch(_land_batch(out_dir.rstrip("/"))).option(
         "checkpointLocation", checkpoint
     )

@@ -17,6 +17,8 @@ UNORDERED = {
     "dedupe_requests",
     "conform_events_to_requests",
     "ingest_request_lines",
+    "caller_sessions",
+    "last_success_before_failure",
 }
 
 
