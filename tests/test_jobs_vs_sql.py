@@ -6,9 +6,9 @@ import os
 import pytest
 from compare import assert_same
 
-from svcpulse.plans import callers, cleaning, fits, ingest, objectives, reports, runs, series
+from svcpulse.plans import callers, cleaning, fits, ingest, objectives, reports, runs, series, trends
 
-MODULES = [reports, cleaning, series, callers, ingest, fits, objectives, runs]
+MODULES = [reports, cleaning, series, callers, ingest, fits, objectives, runs, trends]
 UNORDERED = {
     "valid_requests",
     "quarantine_invalid_requests",
