@@ -58,8 +58,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, tilts=TILTS, max_passes: i
 
 def curriculum(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, max_passes: int = MAX_PASSES) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``size``, ``source_size``, ``target``,
-    ``taken`` (words, repeats counted), ``passes`` (whole copies that this comes to) and
-    ``position`` (moment of its first turn, from 0 to 1; null if it has none)."""
+    ``taken`` (words, repeats counted), ``position`` (moment of its first turn, from 0 to 1;
+    null if it has none) and ``turns`` (moments of all whole copies that the mix takes)."""
     rows = settle(docs.select("doc_id", "source", count_words("text").alias("size"), F.xxhash64("text").alias("text_hash")))
     order = F.xxhash64(F.lit("mix"), "doc_id", "text_hash")
     dealt = settle(rows.withColumn("_order", order).repartitionByRange("source", "_order", "doc_id").withColumn("_part", F.spark_partition_id()))
@@ -77,28 +77,35 @@ def curriculum(docs: DataFrame, weights=WEIGHTS, tilts=TILTS, max_passes: int =
     budget = F.round("target").cast("long")
     none = F.lit(0).cast("long")
     taken = sum((F.greatest(none, F.least(F.col("size"), budget - begin - F.col("source_size") * k)) for k in range(max_passes)), none)
-    # demand by time t is target * ((1 - tilt) t + tilt t^2); solved for t
-    asked, flat = begin / F.col("target"), 1 - F.col("tilt")
-    moment = 2 * asked / (flat + F.sqrt(flat * flat + 4 * F.col("tilt") * asked))
+
+    def moment(words):
+        """When the mix has asked the source for so many words."""
+        # demand by time t is target * ((1 - tilt) t + tilt t^2); solved for t
+        asked, flat = F.least(words / F.col("target"), F.lit(1.0)), 1 - F.col("tilt")
+        return 2 * asked / (flat + F.sqrt(flat * flat + 4 * F.col("tilt") * asked))
+
+    copies = F.when(F.col("size") > 0, F.round(taken / F.col("size"))).otherwise(0).cast("int")
+    # the source's stream begins anew after each pass, so copies are a whole pass apart
+    turns = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), lambda k: moment(begin + k * F.col("source_size"))))
     return placed.withColumn("taken", taken).select(
         "doc_id", "text_hash", "size", "source_size", "target", "taken",
-        F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int").alias("passes"),
-        F.when(F.col("taken") > 0, moment).alias("position"),
+        F.when(F.col("taken") > 0, moment(begin)).alias("position"),
+        turns.alias("turns"),
     )
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """``docs`` in training order, each row as often as the mix takes it whole, columns as they were.
 
-    Repeats follow a third of the way apart, so that copies don't meet."""
-    id_, hash_, passes, at = fresh(docs, "_id", "_hash", "_passes", "_at")
-    turns = curriculum(docs, **options).where("passes > 0").groupBy(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_)).agg(F.max("passes").alias(passes), F.min("position").alias(at))
-    found = docs.join(turns, F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_)))
-    (turn,) = fresh(found, "_turn")
-    each = found.withColumn(turn, F.explode(F.sequence(F.lit(0), F.col(passes) - 1)))
-    return each.orderBy((F.col(at) + F.col(turn)) / F.col(passes), id_).select(*docs.columns)
+    A repeat follows when its source's stream comes to the document again."""
+    id_, hash_, turns = fresh(docs, "_id", "_hash", "_turns")
+    taken = curriculum(docs, **options).where("turns IS NOT NULL")
+    taken = taken.groupBy(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_)).agg(F.max("turns").alias(turns))
+    found = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_)))
+    (at,) = fresh(found, "_at")
+    return found.withColumn(at, F.explode(turns)).orderBy(at, id_).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document, in training order."""
-    return curriculum(read_table(spark, folder, "documents")).drop("text_hash").orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    return curriculum(read_table(spark, folder, "documents")).drop("text_hash", "turns").orderBy(F.col("position").asc_nulls_last(), "doc_id")

@@ -78,9 +78,12 @@ def word_runs(texts: pa.Array):
         windows, first = window_hashes(hashes, words.first, WIDTH)
         n = len(offsets) - 1
         text = np.repeat(np.arange(n, dtype=np.uint64), np.diff(first))
-        for k in np.flatnonzero((words.counts > 0) & (words.counts < WIDTH)):
-            whole, _ = window_hashes(hashes[words.first[k] : words.first[k + 1]], np.array([0, words.counts[k]]), int(words.counts[k]))
-            windows, text = np.append(windows, whole), np.append(text, np.uint64(k))
+        # shorter texts are one run, hashed together with those of the same length
+        for size in range(1, WIDTH):
+            short = np.flatnonzero(words.counts == size)
+            at = (words.first[short][:, None] + np.arange(size)).ravel()
+            whole, _ = window_hashes(hashes[at], np.arange(len(short) + 1) * size, size)
+            windows, text = np.concatenate([windows, whole]), np.concatenate([text, short.astype(np.uint64)])
         # texts of a slice fit 16 bits, as each of them has a byte or is one of few empty ones
         for at in range(0, n, 1 << 16):
             own = (text >= at) & (text < at + (1 << 16)) if n > 1 << 16 else slice(None)
