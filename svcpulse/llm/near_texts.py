@@ -5,7 +5,9 @@ the join splits all texts on the value of a sampled token, each part again on fu
 sampled tokens, and so on: two similar texts stay together on some path with a known
 probability.  Parts that are small enough are compared pair by pair; runs of the whole
 scheme are repeated until the target recall is reached.  Parts that stay large after all
-splits hold near copies of each other and go on as one group.
+splits hold near copies of each other, or pages of one template; they go on as one group.
+A group that is too large for one block is first parted where no links can be: similar sets
+share one of the rarest runs of each, and pages that only share a template don't.
 
 What was found similar is then checked exactly, on the full sets, in blocks of bounded
 size: every link inside a group is counted, and groups are the connected components of
@@ -19,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
@@ -200,6 +202,31 @@ def candidates(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = R
     return found
 
 
+def parted(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``node``, ``root`` and ``runs`` of large groups -> ``node`` and the ``root`` of its part of the group.
+
+    No pair at the threshold is parted: with all runs in one order, it shares a run among the
+    first ``size - threshold * size + 1`` of either text.  Rare runs come first, so texts meet
+    few others there.  Texts that meet none are left out."""
+
+    def each(batches):
+        for b in batches:
+            for i, j in slices(b.column("runs"), 1 << 20):
+                part = b.slice(i, j - i)
+                own = [np.frombuffer(x, np.int64) for x in part.column("runs").to_pylist()]
+                size = np.array([len(x) for x in own])
+                columns = [np.repeat(part.column(c).to_numpy(), size) for c in ("node", "root")] + [np.repeat(size, size), np.concatenate(own)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "root", "size", "run"])
+
+    runs_ = sets.select("node", "root", "runs").mapInArrow(each, "node long, root long, size long, run long")
+    shared = runs_.groupBy("root", "run").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("n", "run"))
+    first = runs_.join(shared, ["root", "run"]).withColumn("place", place)
+    first = settle(first.where((F.col("n") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1)).select("node", "root", "run"))
+    to = first.groupBy("root", "run").agg(F.min("node").alias("to"))
+    return components(first.join(to, ["root", "run"]).select(F.col("node").alias("a"), F.col("to").alias("b")))
+
+
 def exact_links(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``node``, ``text``, ``copies`` and ``root`` of similar texts -> exact links per block.
 
@@ -219,7 +246,13 @@ def exact_links(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([c.filter(same) for c in cols], names=["node", "copies", "root", "runs"])
 
     whole = settle(texts.mapInArrow(sets, "node long, copies long, root long, runs binary").dropDuplicates(["node"]))
-    groups = whole.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.length("runs")) / (8 * BLOCK_RUNS))).cast("int").alias("blocks"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.length("runs")) / (8 * BLOCK_RUNS))).cast("int").alias("blocks")
+    large = settle(whole.groupBy("root").agg(blocks).where("blocks > 1").select("root"))
+    if not large.isEmpty():
+        parts = parted(whole.join(large, "root", "left_semi"), threshold)
+        again = whole.join(large, "root", "left_semi").drop("root").join(parts, "node").select(*whole.columns)
+        whole = settle(whole.join(large, "root", "left_anti").unionByName(again))
+    groups = whole.groupBy("root").agg(blocks)
     # each block meets itself and every other block of its group
     placed = whole.join(groups, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

@@ -230,3 +230,21 @@ def test_scores_match_counts(docs, texts):
         assert abs(r.base_score - want) < 1e-6 * abs(want)
     values = np.unique(np.random.default_rng(0).integers(0, 1 << 62, 5000, dtype=np.uint64))
     assert (ngram_lm.EliasFano.from_bytes(ngram_lm.EliasFano.encode(values).to_bytes()).decode() == values).all()
+
+
+def test_pages_of_one_template_stay_apart(spark, monkeypatch):
+    """Made-up pages that share most of their words, a few near copies, and one large group of near copies."""
+    draw, near = np.random.default_rng(3), near_texts.near_texts
+    word = lambda: f"w{draw.integers(1 << 40)}"
+    template = [word() for _ in range(64)]
+    pages = {i: [*template, *(word() for _ in range(40))] for i in range(600)}
+    pages |= {1000 + i: [*pages[i][:-1], word()] for i in range(20)}
+    one = [word() for _ in range(200)]
+    pages |= {2000 + i: [*one[:-1], word()] for i in range(150)}
+    monkeypatch.setattr(near_texts, "BLOCK_TEXTS", 48)
+    sizes = []
+    monkeypatch.setattr(near_texts, "parted", lambda sets, t, plain=near_texts.parted: sizes.append(plain(sets, t)) or sizes[0])
+    rows, found = near(spark.createDataFrame([(i, " ".join(w)) for i, w in pages.items()], "doc_id long, text string"))
+    got = {r["doc_id"]: r["n_links"] for r in rows.join(found, "row").collect()}
+    assert got == {i: 149 if i >= 2000 else int(i < 20 or i >= 1000) for i in pages}
+    assert all(r["count"] == 2 or r["count"] == 150 for r in sizes[0].groupBy("root").count().collect())
