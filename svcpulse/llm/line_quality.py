@@ -54,6 +54,7 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
         echo = np.zeros(len(words), bool)
         echo[1:] = hashes[1:] == hashes[:-1]
+        echo[words.first[:-1][words.counts > 0]] = False
         n = np.maximum(hi - lo, 1)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         keys = mix(span_hashes(data, start, end) + text.astype(np.uint64))
@@ -208,6 +209,8 @@ def fit_from(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -
 
     rows = labelled_sample(docs.where(outside_fold("doc_id", 4, 2)), labels, "quality", max_rows)
     found = add_columns(rows, "text", [StructField("lines", BinaryType())], pack).select("label", "lines").toPandas()
+    # in an order of their own, so that the same rows always give the same model
+    found = found.assign(lines=found["lines"].map(bytes)).sort_values(["lines", "label"])
     each = [np.frombuffer(b, np.float32).reshape(-1, 3 * FEATURES + 2) for b in found["lines"]]
     return fit([e[:, :-1] for e in each], [e[:, -1] for e in each], (found["label"] == 1).to_numpy(bool))
 

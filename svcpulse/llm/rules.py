@@ -195,6 +195,8 @@ def learn_from(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED)
     same = {s: s for s in STATS}
     counted = add_columns(rows, "text", _fields(STATS), text_stats)
     found = counted.select("label", *(_measure(m, same).cast("double").alias(m) for m in MEASURES)).toPandas()
+    # in an order of their own, so that the same rows always give the same rules
+    found = found.sort_values([*MEASURES, "label"])
     return learn_rules({m: found[m].to_numpy() for m in MEASURES}, (found["label"] == 0).to_numpy())
 
 

@@ -44,8 +44,10 @@ LEVEL = 3
 # Frames of a block, in bytes, and documents of one.
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCUMENTS = 4096
-# Encoded pieces that a task keeps for reuse; beyond that it starts afresh.
-KEPT_PIECES = 1_000_000
+# Memory for encoded pieces that a task keeps for reuse, and what one takes besides its bytes;
+# beyond that it starts afresh.
+KEPT_BYTES = 256 << 20
+PIECE_BYTES = 200
 # Runs of ASCII symbols between ASCII letters, digits and spaces are words of their own.
 SYMBOL_RUN = re.compile(rb"(?<![^A-Za-z0-9\s])([!-&(-/:-@\[-`{-~]+)(?![^A-Za-z0-9\s])")
 
@@ -73,16 +75,19 @@ class Encoder:
         self.library.no_padding()
         self.library.no_truncation()
         self.kept: dict[bytes, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         kept = self.kept
         pieces = [split_pieces(t) for t in texts]
         new = list({p for doc in pieces for p in doc if p not in kept})
-        if len(kept) + len(new) > KEPT_PIECES:
+        if self.size > KEPT_BYTES:
             kept.clear()
+            self.size = 0
             new = list({p for doc in pieces for p in doc})
         for piece, found in zip(new, self.library.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-            kept[piece] = np.array(found.ids, "<u4").tobytes()
+            kept[piece] = ids = np.array(found.ids, "<u4").tobytes()
+            self.size += len(piece) + len(ids) + PIECE_BYTES
         return [b"".join([kept[p] for p in doc]) for doc in pieces]
 
 

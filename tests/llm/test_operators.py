@@ -248,3 +248,38 @@ def test_pages_of_one_template_stay_apart(spark, monkeypatch):
     got = {r["doc_id"]: r["n_links"] for r in rows.join(found, "row").collect()}
     assert got == {i: 149 if i >= 2000 else int(i < 20 or i >= 1000) for i in pages}
     assert all(r["count"] == 2 or r["count"] == 150 for r in sizes[0].groupBy("root").count().collect())
+
+
+def test_learned_models_ignore_row_order(docs, labels):
+    for fit in (rules.learn_from, lambda d, l: line_quality.fit_from(d, l).weights.tolist()):
+        assert fit(docs.repartition(1), labels) == fit(docs.repartition(7, "text"), labels)
+
+
+def test_line_features_ignore_other_texts():
+    import pyarrow as pa
+
+    pair = ["ends with same", "same begins here"]
+    both = line_quality.line_features(pa.array(pair))[0]
+    assert (both == np.concatenate([line_quality.line_features(pa.array([t]))[0] for t in pair])).all()
+
+
+def test_kept_pieces_are_bounded(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_BYTES", 1 << 20)
+    encoder, draw = token_files.Encoder(bpe.default_tokenizer()), np.random.default_rng(1)
+    for _ in range(40):
+        text = "".join(map(chr, draw.integers(0x4E00, 0x9000, 20_000)))
+        (ids,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+        assert sum(len(k) + len(v) for k, v in encoder.kept.items()) < 2 << 20
+
+
+def test_near_vectors_in_many_pieces(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    base = draw.normal(size=(150, 6))
+    x = np.concatenate([base, base + 0.15 * draw.normal(size=base.shape)])
+    monkeypatch.setattr(near_vectors, "INTERVAL", 32)
+    monkeypatch.setattr(near_vectors, "PIECE", 8)
+    got = near_vectors.near_vectors(spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9 - 1e-12).sum(axis=1) - 1
+    assert [r["n_links"] for r in sorted(got, key=lambda r: r["vec_id"])] == want.tolist()
