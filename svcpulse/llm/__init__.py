@@ -12,6 +12,9 @@ Each module holds one operator and the job that applies it to a folder of tables
 * ``rules``         learned quality rules, applied as Spark expressions
 * ``near_texts``    near-duplicate texts by a chosen-path similarity join
 * ``ngram_lm``      language-model scores from a compressed n-gram trie
+* ``repeated_lines`` lines that an earlier document has too
+* ``collocations``  phrases whose words belong together, from counters of following words
+* ``infilling``     fill-in-the-middle examples
 
 ``textbytes`` (vectorised word and line scanning), ``frames`` (checkpoints, column
 names, running totals) and ``components`` (connected components) are shared helpers.
