@@ -4,8 +4,10 @@ A text is the set of its five-word runs.  Similar sets agree on many min-hash to
 the join splits all texts on the value of a sampled token, each part again on further
 sampled tokens, and so on: two similar texts stay together on some path with a known
 probability.  Parts that are small enough are compared pair by pair; runs of the whole
-scheme are repeated until the target recall is reached.  Parts that stay large after all
-splits hold near copies of each other, or pages of one template; they go on as one group.
+scheme are repeated until the target recall is reached.  In a part that is large, each text
+is held against one of them: those that share enough tokens with it are linked by it and split
+no further.  That may separate a pair, which then meets in other runs, where others are chosen.
+Parts that stay large after all splits go on as one group.
 A group that is too large for one block is first parted where no links can be: similar sets
 share one of the rarest runs of each, and pages that only share a template don't.
 
@@ -184,21 +186,30 @@ def candidates(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = R
             b.append(node[i + far])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
+    def hold(batches):
+        """How many tokens each text of a large part shares with the chosen one."""
+        for b in batches:
+            agree = (_tokens(b.column("tokens")) == _tokens(b.column("chosen_tokens"))).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("node", "tokens", "path", "chosen")), pa.array(agree, pa.int32())], names=["node", "tokens", "path", "chosen", "agree"])
+
     found = None
     rows = nodes.select("node", "tokens").mapInArrow(begin, PATHS)
+    turn = F.xxhash64("path", "node")
     for level in range(2, DEPTH + 1):
         rows = settle(rows)
         if found is not None and rows.isEmpty():
             break
-        parts = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1").withColumnRenamed("path", "part")
+        parts = rows.groupBy("path").agg(F.count("*").alias("n"), F.min(turn).alias("first")).where("n > 1").withColumnRenamed("path", "part")
         together = rows.join(parts, F.col("path") == F.col("part"))
         small = together.where(F.col("n") <= SMALL).select("node", "tokens", "path").repartition("path").sortWithinPartitions("path")
         edges = small.mapInArrow(compare, "a long, b long").distinct()
         large = together.where(F.col("n") > SMALL)
-        if level == DEPTH:
-            edges = edges.unionAll(large.select(F.col("node").alias("a"), F.col("first").alias("b")))
+        chosen = large.where(turn == F.col("first")).select("part", F.col("node").alias("chosen"), F.col("tokens").alias("chosen_tokens"))
+        large = settle(large.drop("n", "first").join(chosen, "part").mapInArrow(hold, f"{PATHS}, chosen long, agree int"))
+        linked = large if level == DEPTH else large.where(F.col("agree") >= least)
+        edges = edges.unionAll(linked.select(F.col("node").alias("a"), F.col("chosen").alias("b")))
         found = edges if found is None else found.unionAll(edges)
-        rows = large.select("node", "tokens", "path").mapInArrow(deeper, PATHS)
+        rows = large.where(F.col("agree") < least).select("node", "tokens", "path").mapInArrow(deeper, PATHS)
     return found
 
 
