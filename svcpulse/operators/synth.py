@@ -305,7 +305,10 @@ def twin(df: DataFrame, end_time: dt.datetime, span_hours: int, seed: int = 42)
         .withColumn("endpoint", F.coalesce("endpoint", F.lit(UNKNOWN_ENDPOINT)))
     )
     statuses = counts.groupBy("service_name", "status_code").agg(F.sum("n").alias("n"))
-    regions = counts.where(F.col("region").isNotNull()).groupBy("region").agg(F.sum("n").alias("n"))
+    # without any region, all rows have none
+    placed = F.max(F.col("region").isNotNull()).over(Window.partitionBy(F.lit(0)))
+    regions = counts.groupBy("region").agg(F.sum("n").alias("n")).withColumn("_placed", placed)
+    regions = regions.where(F.col("region").isNotNull() | ~F.col("_placed")).drop("_placed")
 
     end = F.timestamp_seconds(F.lit(int(end_time.timestamp())))
     run = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("num_records")).select(

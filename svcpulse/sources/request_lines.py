@@ -28,6 +28,7 @@ LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REQUEST_FI
 # valid JSON, so one parse both types the fields and detects broken lines.
 _CORRUPT = "_corrupt_line"
 _WRAPPED_SCHEMA = T.StructType([T.StructField("r", T.ArrayType(LINE_SCHEMA)), T.StructField(_CORRUPT, T.StringType())])
+_NESTED_SCHEMA = T.StructType([T.StructField("r", T.ArrayType(T.ArrayType(LINE_SCHEMA))), T.StructField(_CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -47,6 +48,9 @@ _MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}.*(Z|z|[+-][0-9]{2}
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 # A boolean value of the flag, not a text that looks like one.
 _FLAG = r'(?<!\\)"is_success"\s*:\s*(true|false)'
+# Lines that may close the array around them, or hold a second flag inside another value.
+_CLOSES_ARRAY = r"\}\s*\]\s*,"
+_TWO_FLAGS = r'(?s)"is_success".*"is_success"'
 
 
 def _number(text: Column) -> Column:
@@ -74,7 +78,12 @@ def parse_request_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     # inside an array, a second object on the line counts as one and trailing text is an error
     wrapped = F.from_json(F.concat(F.lit('{"r":['), text, F.lit("]}")), _WRAPPED_SCHEMA, _PARSE_OPTIONS)
     is_object = text.startswith("{") & text.endswith("}") & wrapped[_CORRUPT].isNull() & (F.size(wrapped["r"]) == 1)
-    flag = F.regexp_extract(text, _FLAG, 1)
+    # a line that closes this array itself fails inside two arrays
+    nested = F.from_json(F.concat(F.lit('{"r":[['), text, F.lit("]]}")), _NESTED_SCHEMA, _PARSE_OPTIONS)
+    is_object = is_object & F.when(text.rlike(_CLOSES_ARRAY), nested[_CORRUPT].isNull()).otherwise(True)
+    flag = F.regexp_extract(text, _FLAG, 1) != ""
+    own_flag = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.is_success", "variant")) == "BOOLEAN"
+    flag = F.when(text.rlike(_TWO_FLAGS), F.coalesce(own_flag, flag)).otherwise(flag)
     staged = lines.select("*", F.coalesce(is_object, F.lit(False)).alias("_obj"), F.get(wrapped["r"], 0).alias("_j"), flag.alias("_flag"))
     typed = staged.select(
         *lines.columns,
@@ -85,7 +94,7 @@ def parse_request_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         _field("endpoint").alias("endpoint"),
         _number(_field("latency_ms")).alias("latency_ms"),
         _whole(_field("status_code")).alias("status_code"),
-        F.when(F.col("_obj") & _field("is_success").isin("true", "false") & (F.col("_flag") != ""), _field("is_success") == "true").alias("is_success"),
+        F.when(F.col("_obj") & _field("is_success").isin("true", "false") & F.col("_flag"), _field("is_success") == "true").alias("is_success"),
         _number(_field("relevance_score")).alias("relevance_score"),
         _field("region").alias("region"),
         _field("user_id").alias("user_id"),

@@ -104,3 +104,18 @@ def test_strict_lines(spark):
         assert got[i][0] == outcome, line
         if outcome != "not_json":
             assert got[i][1] == flag, line
+
+
+def test_lines_that_imitate_their_surroundings(spark):
+    """Made-up lines that close the parser's array, or hide a real flag inside another value."""
+    end, text_flag = FULL + '],"z":[{"a":1}', FULL.replace("true", '"true"')
+    cases = {
+        end: ("not_json", None),
+        FULL[:-1] + ', "list": [{"a": 1}], "b": 2}': ("accepted", True),
+        text_flag: ("accepted", None),
+        text_flag[:-1] + ', "inner": {"is_success": true}}': ("accepted", None),
+        FULL[:-1] + ', "inner": {"is_success": "no"}}': ("accepted", True),
+    }
+    lines = spark.createDataFrame([(i, "c", RECV, t) for i, t in enumerate(cases)], SCHEMA)
+    rows = sorted(rl.parse_request_lines(lines).collect(), key=lambda r: r.line_id)
+    assert [(r.outcome, r.is_success) for r in rows] == list(cases.values())

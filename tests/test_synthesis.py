@@ -240,3 +240,9 @@ def test_twin_follows_the_observed_shares(spark):
     assert set(b.endpoint) == {"/unknown"} and set(b.status_code) == {404} and not b.is_success.any()
     again = synth.twin(df.repartition(5), end, 24).toPandas()
     assert out.sort_values("request_id", ignore_index=True).equals(again.sort_values("request_id", ignore_index=True))
+
+
+def test_twin_without_any_region(spark, sf0001):
+    observed = spark.read.parquet(os.path.join(sf0001, "requests.parquet")).where("service_name IS NOT NULL").limit(100).withColumn("region", F.lit(None).cast("string"))
+    rows = synth.twin(observed, dt.datetime(2025, 6, 16, tzinfo=dt.timezone.utc), 336).collect()
+    assert len(rows) == 100 and {r["region"] for r in rows} == {None}
