@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from svcpulse.operators import periods, shifts
+from svcpulse.operators import drivers, forecast, periods, shifts
 from svcpulse.plans.series import _SPAN_SQL, LATEST_WEEK, SPAN_END, SPAN_START
 from svcpulse.plans.sql_fragments import FAILED, VALID_REQUESTS_CTE, mean, rate, utc_day
 from svcpulse.session import job_dir
@@ -58,3 +58,30 @@ k AS (SELECT service_name, metric, CAST(a_all AS BIGINT) AS a, CAST(b_all AS BIG
       FROM s WHERE a_all > 0 AND b_all > 0 GROUP BY ALL)
 SELECT *, greatest(rise, fall) > 1.628 * sqrt((a + b) / (a * b)) AS changed FROM k ORDER BY service_name NULLS FIRST, metric
 """
+
+
+def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every service's expected requests per hour of the coming week, and of the latest week beside its counts."""
+    return forecast.hourly_forecast(read_valid_requests(spark, folder), SPAN_START, LATEST_WEEK)
+
+
+def failure_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Services, endpoints, regions, callers and combinations of them that fail at least twice as often as the rest."""
+    return drivers.failure_drivers(read_valid_requests(spark, folder))
+
+
+_SET = "(service_name IS NOT NULL)::INT + (endpoint IS NOT NULL)::INT + (region IS NOT NULL)::INT + (user_id IS NOT NULL)::INT"
+_PART = " AND ".join(f"(b.{c} IS NULL OR b.{c} = s.{c})" for c in drivers.ATTRIBUTES)
+_KNOWN = " AND ".join(f"({c} IS NOT NULL OR grouping({c}) = 1)" for c in drivers.ATTRIBUTES)
+
+FAILURE_DRIVERS_SQL = f"""
+WITH {VALID_REQUESTS_CTE},
+t AS (SELECT count(*) AS total, {FAILED} AS failed FROM valid),
+p AS (SELECT service_name, endpoint, region, user_id, count(*) AS n, {FAILED} AS f
+      FROM valid GROUP BY CUBE (service_name, endpoint, region, user_id) HAVING {_KNOWN}),
+s AS (SELECT p.*, total - n AS others, failed - f AS others_failed, {_SET} AS size FROM p, t
+      WHERE f > 0 AND f * 100 >= failed AND total > n AND f * (total - n) >= 2 * (failed - f) * n)
+SELECT service_name, endpoint, region, user_id, n AS request_count, CAST(f AS BIGINT) AS failed_requests, {rate('f', 'n')} AS failure_rate_pct,
+       CASE WHEN others_failed > 0 THEN (f / n) / (others_failed / others) END AS risk_ratio
+FROM s WHERE size > 0 AND NOT EXISTS (SELECT 1 FROM s b WHERE b.size > 0 AND b.size < s.size AND {_PART})
+"""

@@ -19,6 +19,7 @@ UNORDERED = {
     "ingest_request_lines",
     "caller_sessions",
     "last_success_before_failure",
+    "failure_drivers",
 }
 
 
