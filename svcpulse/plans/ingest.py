@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 
 from svcpulse.operators.health import failure_by
 from svcpulse.operators.quality import keep_valid
+from svcpulse.operators.templates import line_templates
 from svcpulse.plans.sql_fragments import FAILED, rate
 from svcpulse.session import job_dir
 from svcpulse.sources import events as ev
@@ -163,3 +164,8 @@ SELECT collector, CAST(count(*) AS BIGINT) AS total_lines,
        CAST(count_if(outcome = 'invalid_value') AS BIGINT) AS invalid_value
 FROM r GROUP BY collector ORDER BY collector NULLS FIRST
 """
+
+
+def rejected_line_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected collector lines by common template, with the collectors that ship them, most lines first."""
+    return line_templates(rl.rejected_lines(rl.parse_request_lines(read_request_lines(spark, folder))))
