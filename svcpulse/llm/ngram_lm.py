@@ -4,7 +4,8 @@ The model is learned from nine documents in ten and scores all of them.  Its siz
 with the corpus, so it is never in one place: n-grams are spread over shards by hash, and
 every shard builds its part of the trie in compact, memory-mapped levels.  The first
 level holds contexts with monotone pointers to their successors; successors are stored
-relative to their context, with quantised log probabilities.
+relative to their context, with quantised log probabilities.  A look-up finds the context,
+then its successor between two pointers, and reads only the blocks that it meets.
 
 Documents are bundled.  Each bundle asks the shards once for every different word and
 pair it holds, and gets back word counts and pair probabilities.  A token's probability
@@ -35,6 +36,11 @@ BUNDLE_BYTES = 8 << 20
 BUNDLES_PER_SHARD = 4
 # Steps of a quantised log10 probability.
 STEPS = 4096
+# Bytes of a block of unary bits, and keys looked up at once.
+BLOCK = 32
+LOOKUPS = 1 << 17
+# Place of the set bit with 0 to 7 others ahead of it, for every byte.
+PLACES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), axis=1, kind="stable")
 
 END, START = mix(np.array([1, 2], np.uint64))
 _LOW32 = np.uint64(0xFFFFFFFF)
@@ -47,14 +53,19 @@ def mapped(values: np.ndarray) -> np.ndarray:
     with tempfile.TemporaryFile() as f:
         values.tofile(f)
         f.flush()
-        return np.memmap(f, values.dtype, "r", shape=values.shape)
+        return np.asarray(np.memmap(f, values.dtype, "r", shape=values.shape))
 
 
 class EliasFano:
-    """A rising sequence of integers: low bytes as they are, high bits in unary."""
+    """A rising sequence of integers: low bytes as they are, high bits in unary.
 
-    def __init__(self, n: int, low_bytes: int, low: np.ndarray, high: np.ndarray):
-        self.n, self.low_bytes, self.low, self.high = n, low_bytes, low, high
+    Element ``i`` with high part ``h`` sets bit ``h + i``, so the zeros count high parts.
+    ``before`` holds the zeros and the ones ahead of every block of bits; with it a look-up
+    reads one block instead of the whole sequence.
+    """
+
+    def __init__(self, n: int, low_bytes: int, low: np.ndarray, high: np.ndarray, before: np.ndarray | None = None):
+        self.n, self.low_bytes, self.low, self.high, self.before = n, low_bytes, low, high, before
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
@@ -78,7 +89,12 @@ class EliasFano:
         return cls(n, k, np.frombuffer(data, np.uint8, n * k, 16).reshape(n, k), np.frombuffer(data, np.uint8, offset=16 + n * k))
 
     def mapped(self) -> "EliasFano":
-        return EliasFano(self.n, self.low_bytes, mapped(self.low), mapped(self.high))
+        """The same sequence in mapped files, ready for look-ups."""
+        high = np.concatenate([self.high, np.zeros(-len(self.high) % BLOCK, np.uint8)])
+        ones = np.cumsum(np.bitwise_count(high.reshape(-1, BLOCK)).sum(axis=1, dtype=np.int64))
+        ones = np.concatenate([[0], ones[:-1]])
+        before = np.stack([8 * BLOCK * np.arange(len(ones)) - ones, ones])
+        return EliasFano(self.n, self.low_bytes, mapped(self.low), mapped(high), mapped(before))
 
     def decode(self) -> np.ndarray:
         out = np.zeros((self.n, 8), np.uint8)
@@ -86,6 +102,51 @@ class EliasFano:
         head = np.flatnonzero(np.unpackbits(self.high))[: self.n] - np.arange(self.n)
         return out.view("<u8").ravel() + (head.astype(np.uint64) << np.uint64(8 * self.low_bytes))
 
+    def _select(self, bit: int, rank: np.ndarray) -> np.ndarray:
+        """Place of the zero or one (``bit``) that has ``rank`` others of its kind ahead of it."""
+        block = np.searchsorted(self.before[bit], rank, "right") - 1
+        rest = rank - self.before[bit][block]
+        own = self.high.reshape(-1, BLOCK)[block]
+        upto = np.cumsum(np.bitwise_count(own if bit else ~own), axis=1, dtype=np.int16)
+        byte = np.count_nonzero(upto <= rest[:, None].astype(np.int16), axis=1)
+        row = np.arange(len(rank))
+        rest = rest - np.where(byte > 0, upto[row, byte - 1], 0)
+        return 8 * (BLOCK * block + byte) + PLACES[own[row, byte] if bit else ~own[row, byte], rest]
+
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(at), 8), np.uint8)
+        out[:, : self.low_bytes] = self.low[at]
+        return out.view("<u8").ravel()
+
+    def at(self, index: np.ndarray) -> np.ndarray:
+        """The elements at ``index``."""
+        head = self._select(1, index) - index
+        return self._low(index) + (head.astype(np.uint64) << np.uint64(8 * self.low_bytes))
+
+    def find(self, values: np.ndarray, begin: np.ndarray | int = 0, end: np.ndarray | None = None) -> np.ndarray:
+        """Place of each value between ``begin`` and ``end``, -1 where it isn't there."""
+        out = np.full(len(values), -1)
+        head = (values >> np.uint64(8 * self.low_bytes)).astype(np.int64)
+        # the zeros around a high part enclose the elements that have it
+        top = int(self.at(np.array([self.n - 1]))[0] >> np.uint64(8 * self.low_bytes)) if self.n else -1
+        asked = np.flatnonzero(head <= top)
+        head = head[asked]
+        last = self._select(0, head) - head
+        first = np.where(head > 0, self._select(0, np.maximum(head - 1, 0)) - np.maximum(head - 1, 0), 0)
+        first = np.maximum(first, begin if np.isscalar(begin) else begin[asked])
+        stop = last if end is None else np.minimum(last, end[asked])
+        low = values[asked] & np.uint64((1 << (8 * self.low_bytes)) - 1)
+        left, right = first.copy(), stop.copy()
+        while len(open_ := np.flatnonzero(left < right)):
+            middle = (left[open_] + right[open_]) // 2
+            below = self._low(middle) < low[open_]
+            left[open_] = np.where(below, middle + 1, left[open_])
+            right[open_] = np.where(below, right[open_], middle)
+        inside = np.flatnonzero(left < stop)
+        hit = inside[self._low(left[inside]) == low[inside]]
+        out[asked[hit]] = left[hit]
+        return out
+
 
 class PairLevels:
     """Two trie levels: contexts with pointers, and their successors with probabilities."""
@@ -101,27 +162,21 @@ class PairLevels:
         self.successors = EliasFano.encode(number << np.uint64(32) | keys & _LOW32).mapped()
         self.codes = mapped(np.clip(1 - np.round(np.log10(probability) * STEPS), 1, 65535).astype(np.uint16))
 
-    def reader(self):
-        """A look-up of many keys: codes of their probabilities, 0 where a pair is unknown."""
-        contexts, pointers, successors = self.contexts.decode(), self.pointers.decode().astype(np.int64), self.successors.decode()
-
-        def find(keys: np.ndarray) -> np.ndarray:
-            out = np.zeros(len(keys), np.uint16)
-            if not len(successors):
-                return out
-            context = keys >> np.uint64(32)
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            known = np.flatnonzero(contexts[at] == context)
-            at = at[known]
-            want = at.astype(np.uint64) << np.uint64(32) | keys[known] & _LOW32
-            place = np.searchsorted(successors, want)
-            inside = place < pointers[at + 1]
-            place = np.minimum(place, len(successors) - 1)
-            hit = inside & (successors[place] == want)
-            out[known[hit]] = self.codes[place[hit]]
-            return out
-
-        return find
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Codes of the probabilities of ``keys``, 0 where a pair is unknown.
+
+        Finds each context, then its successor between the context's pointers."""
+        out = np.zeros(len(keys), np.uint16)
+        for i in range(0, len(keys), LOOKUPS):
+            part = keys[i : i + LOOKUPS]
+            context = self.contexts.find(part >> np.uint64(32))
+            known = np.flatnonzero(context >= 0)
+            context = context[known]
+            begin, end = (self.pointers.at(context + k).astype(np.int64) for k in (0, 1))
+            place = self.successors.find(context.astype(np.uint64) << np.uint64(32) | part[known] & _LOW32, begin, end)
+            hit = place >= 0
+            out[i + known[hit]] = self.codes[place[hit]]
+        return out
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +203,8 @@ def _pairs(token: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _requests(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the shard of each, and the order in which shards get them."""
-    unique = np.unique(keys)
+    unique = np.sort(keys)
+    unique = unique[np.append(True, unique[1:] != unique[:-1])[: len(unique)]]
     shard = (mix(unique) % np.uint64(shards)).astype(np.int64)
     return unique, shard, np.argsort(shard, kind="stable")
 
@@ -194,8 +250,8 @@ def scores(docs: DataFrame, training: str) -> DataFrame:
         count = np.bincount(place, weights=n, minlength=len(unique))
         if key[1].as_py():
             seen = count > 0
-            find = PairLevels(unique[seen], count[seen] / total).reader()
-            found = [find(k).tobytes() for k in asked]
+            levels = PairLevels(unique[seen], count[seen] / total)
+            found = [levels.find(k).tobytes() for k in asked]
         else:
             cuts = np.cumsum([0, *map(len, asked)])
             found = [count[place[i:j]].astype("<u8").tobytes() for i, j in zip(cuts, cuts[1:])]
