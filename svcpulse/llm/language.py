@@ -17,6 +17,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from svcpulse.sources.tables import read_table
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
+# Buckets whose weights one group works out.
+BUCKETS_AT_ONCE = 1 << 10
 # Languages whose counts a task holds at once; beyond that it hands them on.
 HELD_LANGUAGES = 64
 # Two codewords whose shares of the score differ by less are ambiguous.
@@ -100,17 +103,15 @@ class LanguageCode:
         return found, np.where(known, order[:, -1], 0.0), close
 
 
-def fit(counts: dict[str, np.ndarray]) -> LanguageCode:
-    """Bit classifiers from each language's bucket counts, every language weighing the same."""
-    names = sorted(counts)
-    if not names:
-        return LanguageCode([], np.ones((0, 1)), np.zeros((1, 2 * BUCKETS), np.float32))
-    share = np.stack([counts[k] / max(counts[k].sum(), 1) for k in names])
-    code, weights = codewords(len(names)), []
+def bit_weights(share: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """One weight per bit and bucket from each language's ``share`` of its text in a bucket.
+
+    Every language weighs the same; a bit that all languages agree on separates nothing."""
+    weights = []
     for bit in code.T:
         on, off = (share[bit == side].mean(axis=0) if (bit == side).any() else share.mean(axis=0) for side in (1, -1))
         weights.append(np.log((on + 1e-6) / (off + 1e-6)))
-    return LanguageCode(names, code, np.array(weights, np.float32))
+    return np.array(weights, np.float32)
 
 
 def fit_from(docs: DataFrame) -> LanguageCode:
@@ -144,13 +145,27 @@ def fit_from(docs: DataFrame) -> LanguageCode:
         yield from counted(total)
 
     schema = StructType([StructField("label", StringType()), StructField("bucket", LongType()), StructField("n", LongType())])
-    # languages times buckets rows at most, however many documents there are
-    found = rows.mapInArrow(count, schema).groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = {}
-    for name, part in found.groupby("label"):
-        counts[name] = np.zeros(2 * BUCKETS)
-        counts[name][part["bucket"].to_numpy()] = part["n"].to_numpy()
-    return fit(counts)
+    # every byte starts one pair and one triple
+    sizes = rows.groupBy("label").agg((2 * F.sum(F.octet_length("text"))).alias("n")).where("n > 0").collect()
+    sizes = dict(sorted((r["label"], r["n"]) for r in sizes))
+    names, total = list(sizes), np.array(list(sizes.values()), float)
+    code = codewords(len(names)) if names else np.ones((0, 1), int)
+
+    def weigh(key, group):
+        share = np.zeros((len(names), BUCKETS_AT_ONCE))
+        label = pc.index_in(group.column("label"), pa.array(names)).to_numpy()
+        share[label, group.column("bucket").to_numpy() % BUCKETS_AT_ONCE] = group.column("n").to_numpy() / total[label]
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "weights": pa.array([bit_weights(share, code).tobytes()], pa.binary())})
+
+    # only the weights of the bits reach the driver, not the counts of every language
+    weights = np.zeros((code.shape[1], 2 * BUCKETS), np.float32)
+    if names:
+        counts = rows.mapInArrow(count, schema).groupBy("label", "bucket").agg(F.sum("n").alias("n"))
+        parts = counts.groupBy(F.floor(F.col("bucket") / BUCKETS_AT_ONCE).alias("part")).applyInArrow(weigh, "part long, weights binary")
+        for r in parts.toLocalIterator():
+            at = r["part"] * BUCKETS_AT_ONCE
+            weights[:, at : at + BUCKETS_AT_ONCE] = np.frombuffer(r["weights"], np.float32).reshape(-1, BUCKETS_AT_ONCE)
+    return LanguageCode(names, code, weights)
 
 
 def with_language(docs: DataFrame, model: LanguageCode) -> DataFrame:
