@@ -3,7 +3,8 @@
 ``components`` contracts a graph held in a DataFrame.  In every round each partition
 replaces its edges by a spanning forest, each node joins the neighbour (or itself) that an
 order puts first, and edges are drawn anew between the joined nodes.  Long chains take few
-rounds too, and no task needs to see a whole component.
+rounds too, and no task needs to see a whole component.  As edges get fewer, so do the
+partitions: a forest over more edges connects more of them.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from svcpulse.llm.frames import settle
 
+# Edges of a task, about; a forest of so many takes a fraction of a second.
+EDGES_PER_TASK = 1 << 14
+
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges of one partition -> as few edges that connect the same nodes, each to its smallest."""
@@ -34,9 +38,9 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def _thinned(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return settle(ordered.distinct().mapInArrow(_forest, "a long, b long"))
+def _thinned(edges: DataFrame, tasks: int | None = None) -> DataFrame:
+    ordered = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return settle((ordered.coalesce(tasks) if tasks else ordered).mapInArrow(_forest, "a long, b long"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -46,16 +50,17 @@ def components(edges: DataFrame) -> DataFrame:
     edges = _thinned(edges)
     joined = None
     turn = 0
-    while not edges.isEmpty():
+    while left := edges.count():
         turn += 1
+        tasks = 1 + left // EDGES_PER_TASK
         # by turns the smallest neighbour, which ends stars at once, and a random one, which halves chains
         rank = (lambda c: F.col(c)) if turn % 2 else (lambda c: F.xxhash64(F.lit(turn), c))
         ranked = lambda c: F.struct(rank(c).alias("r"), F.col(c).alias("n"))
         both = edges.select("a", ranked("b").alias("to")).unionAll(edges.select(F.col("b").alias("a"), ranked("a").alias("to")))
         first = both.groupBy("a").agg(F.min("to").alias("to"))
-        step = settle(first.select(F.col("a").alias("was"), F.least("to", ranked("a"))["n"].alias("now")))
+        step = settle(first.select(F.col("a").alias("was"), F.least("to", ranked("a"))["n"].alias("now")).coalesce(tasks))
         ends = edges.join(step, F.col("a") == F.col("was")).select(F.col("now").alias("a"), "b")
-        edges = _thinned(ends.join(step, F.col("b") == F.col("was")).select("a", F.col("now").alias("b")))
+        edges = _thinned(ends.join(step, F.col("b") == F.col("was")).select("a", F.col("now").alias("b")), tasks)
         if joined is None:
             joined = step.select(F.col("was").alias("node"), F.col("now").alias("root"))
         else:
