@@ -53,6 +53,21 @@ def test_components_of_chains_and_stars(spark):
     assert root[0] != root[100] and 500 not in root
 
 
+def test_components_in_few_and_many_tasks(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    pairs = draw.integers(0, 400, (300, 2)).tolist()
+    want = {i: {i} for pair in pairs for i in pair}
+    for a, b in pairs:
+        for i in (both := want[a] | want[b]):
+            want[i] = both
+    for size in (components.EDGES_PER_TASK, 20):
+        monkeypatch.setattr(components, "EDGES_PER_TASK", size)
+        found = {}
+        for r in components.components(spark.createDataFrame(pairs, "a long, b long").repartition(8)).collect():
+            found.setdefault(r["root"], set()).add(r["node"])
+        assert {tuple(sorted(g)) for g in found.values()} == {tuple(sorted(g)) for g in want.values() if len(g) > 1}
+
+
 def test_near_vectors_match_brute_force(spark):
     r = np.random.default_rng(1)
     base = r.normal(size=(30, 8))
