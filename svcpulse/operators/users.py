@@ -60,6 +60,33 @@ def top_users(df: DataFrame, n: int = 20) -> DataFrame:
     ).orderBy(F.col("request_count").desc(), F.col("user_id").asc())
 
 
+def shared_users(df: DataFrame) -> DataFrame:
+    """Callers that two services have in common, for every pair with any.
+
+    Callers are first counted by the set of services they use.  There are few such sets,
+    so pairs are made from them and never from callers or requests."""
+    known = df.where("user_id IS NOT NULL AND service_name IS NOT NULL")
+    used = known.groupBy("user_id").agg(F.sort_array(F.collect_set("service_name")).alias("services"))
+    sets = used.groupBy("services").agg(rows().alias("n"))
+    one = sets.select("services", "n", F.explode("services").alias("service_name"))
+    pairs = one.select("service_name", F.explode("services").alias("other_service"), "n").where("service_name < other_service")
+    shared = pairs.groupBy("service_name", "other_service").agg(F.sum("n").alias("shared_users"))
+    total = one.groupBy("service_name").agg(F.sum("n").alias("users"))
+    other = total.select(F.col("service_name").alias("other_service"), F.col("users").alias("other_users"))
+    return (
+        shared.join(total, "service_name")
+        .join(other, "other_service")
+        .select(
+            "service_name",
+            "other_service",
+            "shared_users",
+            pct(F.col("shared_users"), F.col("users")).alias("share_pct"),
+            pct(F.col("shared_users"), F.col("other_users")).alias("other_share_pct"),
+        )
+        .orderBy("service_name", "other_service")
+    )
+
+
 def slowest_requests(df: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` request ids with the largest latency, each counted once.
 

@@ -41,6 +41,23 @@ FROM u, t ORDER BY n DESC, user_id LIMIT 20
 """
 
 
+def users_shared_by_services(spark: SparkSession, folder: str) -> DataFrame:
+    """How many callers each pair of services has in common: whom an outage of one also keeps from the other."""
+    return users.shared_users(read_valid_requests(spark, folder))
+
+
+USERS_SHARED_BY_SERVICES_SQL = f"""
+WITH {VALID_REQUESTS_CTE},
+u AS (SELECT DISTINCT user_id, service_name FROM valid WHERE user_id IS NOT NULL AND service_name IS NOT NULL),
+t AS (SELECT service_name, count(*) AS n FROM u GROUP BY ALL),
+p AS (SELECT a.service_name AS one, b.service_name AS other, count(*) AS n
+      FROM u a JOIN u b ON a.user_id = b.user_id AND a.service_name < b.service_name GROUP BY ALL)
+SELECT one AS service_name, other AS other_service, p.n AS shared_users,
+       {rate('p.n', 'x.n')} AS share_pct, {rate('p.n', 'y.n')} AS other_share_pct
+FROM p JOIN t x ON x.service_name = one JOIN t y ON y.service_name = other ORDER BY one, other
+"""
+
+
 def slowest_requests(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` slowest distinct requests."""
     return users.slowest_requests(read_valid_requests(spark, folder), n)
